@@ -110,9 +110,11 @@ def yearly_analysis(m: DataFrame) -> DataFrame:
     row per year after the aggregate.
     """
     totals = yearly_totals(m)
-    prev = F.lag("total_revenue").over(Window.orderBy("year"))
-    growth = F.when(prev.isNotNull() & (prev != 0),
-                    F.round((F.col("total_revenue") - prev) / prev, 4))
+    # Narrow decimals keep 18 exact places in the quotient before the one rounding.
+    money = T.DecimalType(20, 2)
+    prev = F.lag(F.col("total_revenue").cast(money)).over(Window.orderBy("year"))
+    current = F.col("total_revenue").cast(money)
+    growth = F.when(prev.isNotNull() & (prev != 0), F.round((current - prev) / prev, 4))
     return _sorted(totals.withColumn("yoy_growth", growth.cast(T.DecimalType(38, 4))), "year")
 
 
