@@ -43,3 +43,26 @@ def publish(spark: SparkSession, df: DataFrame, name: str, kind: str = "view",
         raise ValueError(f"unknown kind {kind!r}")
     df.createOrReplaceTempView(name)
     return df
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The table at ``path``, or an empty one of ``schema`` when none exists yet."""
+    from pyspark.errors import AnalysisException
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
+            return spark.createDataFrame([], schema)
+        raise
+
+
+def replace_table(spark: SparkSession, df: DataFrame, path: str, scratch: str,
+                  partition_by: list[str] | None = None) -> DataFrame:
+    """Overwrite the table at ``path`` with ``df``, which may read that same table.
+
+    Spark refuses to overwrite a path it is reading, so the new rows go to a
+    scratch copy first and the table is then rewritten from the copy.
+    """
+    staged = materialize(spark, df, scratch, partition_by)
+    write_table(staged, path, partition_by)
+    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
