@@ -25,7 +25,9 @@ def materialize(spark: SparkSession, df: DataFrame, path: str,
     the plan, and a lost executor recomputes from the files, not the inputs.
     """
     write_table(df, path, partition_by)
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+    # Reading under the written schema keeps partition values typed as
+    # written instead of re-inferring them from folder names.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
 def publish(spark: SparkSession, df: DataFrame, name: str, kind: str = "view",
@@ -65,4 +67,4 @@ def replace_table(spark: SparkSession, df: DataFrame, path: str, scratch: str,
     """
     staged = materialize(spark, df, scratch, partition_by)
     write_table(staged, path, partition_by)
-    return spark.read.schema(df.schema).parquet(path) if not partition_by else spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
