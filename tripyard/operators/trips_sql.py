@@ -325,3 +325,7 @@ FROM t, (VALUES ('clean_trips'), ('daily_summary'), ('hourly_patterns'), ('weekl
   ('yearly_analysis'), ('day_of_week_analysis'), ('time_period_analysis'), ('time_of_day_analysis'),
   ('borough_analysis'), ('zone_analysis'), ('revenue_analysis')) AS r(relation)
 """
+
+DIM_LOCATIONS_SQL = """
+SELECT CAST(locationid AS BIGINT) AS location_id, borough, zone AS zone_name, service_zone FROM zone_lookup
+"""

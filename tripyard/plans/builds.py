@@ -30,6 +30,22 @@ def build_clean_trips(spark: SparkSession, raw: DataFrame, clean_path: str) -> D
                          pickup_month_key())
 
 
+def build_zone_dimension(spark: SparkSession, seed: DataFrame, warehouse: str) -> DataFrame:
+    """Write the zone seed, stage it unchanged, publish the location dimension.
+
+    The staging tests (row count, unique positive ids, accepted boroughs and
+    service zones, no nulls) run on the staged table; a failure raises and
+    the dimension is not replaced.  A rerun rewrites the same rows.
+    """
+    stored_seed = materialize(spark, seed, f"{warehouse}/taxi_zone_lookup")
+    staged = materialize(spark, stored_seed, f"{warehouse}/taxi_zone_stg")
+    report = q.quality_report("taxi_zone_stg", staged, dt.zone_staging_rules())
+    failed = report.filter(~F.col("passed")).collect()
+    if failed:
+        raise MergeError(f"zone staging tests failed: {[(r['column_name'], r['check']) for r in failed]}")
+    return materialize(spark, lookups.dim_locations(staged), f"{warehouse}/dim_locations")
+
+
 def build_star_schema(spark: SparkSession, clean: DataFrame, zones: DataFrame, warehouse: str) -> DataFrame:
     """Rebuild the three dimensions, merge the fact and test its keys.
 

@@ -35,6 +35,11 @@ def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return builds.build_marts(spark, clean, lookups.dim_locations(read_zones(spark, tables_dir)))
 
 
+def build_zone_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seed, staging and location dimension, each written and tested."""
+    return builds.build_zone_dimension(spark, read_zones(spark, tables_dir), scratch_path(spark, "warehouse"))
+
+
 def snapshot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     warehouse = scratch_path(spark, "warehouse")
     zones = read_zones(spark, tables_dir)
