@@ -21,15 +21,16 @@ def _c(col: Column | str) -> Column:
 def checked_decimal(value: Column, precision: int, scale: int, label: str) -> Column:
     """Round half away from zero to ``scale`` and fail loudly on overflow.
 
-    The explicit guard keeps the failure when a session runs with ANSI mode
-    off, where a plain cast would quietly return null.
+    The cast does the rounding.  The guard compares against the first value
+    that would round out of range, which is cheap per row, and keeps the
+    failure when a session runs with ANSI mode off, where a plain cast would
+    quietly return null.
     """
-    limit = 10 ** (precision - scale)
-    rounded = F.round(value, scale)
-    return (F.when(F.abs(rounded) >= F.lit(limit),
+    boundary = 10 ** (precision - scale) - 0.5 * 10 ** (-scale)
+    return (F.when(F.abs(value) >= F.lit(boundary),
                    F.raise_error(F.concat(F.lit(f"{label} does not fit decimal({precision},{scale}): "),
                                           value.cast("string"))))
-            .otherwise(rounded).cast(T.DecimalType(precision, scale)))
+            .otherwise(value).cast(T.DecimalType(precision, scale)))
 
 
 def double_to_money(col: Column | str, label: str | None = None) -> Column:
