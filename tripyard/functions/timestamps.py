@@ -15,7 +15,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_SECOND = 1_000_000
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+
+
+def _epoch_ntz() -> Column:
+    # A string cast, not a Python datetime literal, which would carry a zone.
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 
 
 def _c(col: Column | str) -> Column:
@@ -32,7 +36,7 @@ def micros_to_ntz(micros: Column | str) -> Column:
     """Epoch microseconds → timestamp_ntz at whole seconds."""
     m = _c(micros)
     secs = F.floor(floor_seconds(m)).cast("long")
-    return F.timestamp_add("SECOND", secs, _EPOCH_NTZ)
+    return F.timestamp_add("SECOND", secs, _epoch_ntz())
 
 
 def micros_to_date(micros: Column | str) -> Column:

@@ -26,18 +26,19 @@ def _number_ok(name: str, strict: bool) -> Column:
     return c.isNotNull() & ~F.isnan(c) & bound
 
 
-# Rejection reasons in the order they are tested; the first failing one is
-# reported.  Each entry is (reason, condition under which the row fails).
-REJECTION_RULES: list[tuple[str, Column]] = [
-    ("missing_pickup", F.col(PICKUP).isNull()),
-    ("missing_dropoff", F.col(DROPOFF).isNull()),
-    ("missing_pickup_zone", F.col("pulocationid").isNull()),
-    ("missing_dropoff_zone", F.col("dolocationid").isNull()),
-    ("bad_distance", ~_number_ok("trip_distance", strict=False)),
-    ("bad_fare", ~_number_ok("fare_amount", strict=True)),
-    ("bad_total", ~_number_ok("total_amount", strict=True)),
-    ("bad_times", ~(F.col(PICKUP) < F.col(DROPOFF))),
-]
+def rejection_rules() -> list[tuple[str, Column]]:
+    """Rejection reasons in the order they are tested; the first failing one
+    is reported.  Each entry is (reason, condition under which the row fails)."""
+    return [
+        ("missing_pickup", F.col(PICKUP).isNull()),
+        ("missing_dropoff", F.col(DROPOFF).isNull()),
+        ("missing_pickup_zone", F.col("pulocationid").isNull()),
+        ("missing_dropoff_zone", F.col("dolocationid").isNull()),
+        ("bad_distance", ~_number_ok("trip_distance", strict=False)),
+        ("bad_fare", ~_number_ok("fare_amount", strict=True)),
+        ("bad_total", ~_number_ok("total_amount", strict=True)),
+        ("bad_times", ~(F.col(PICKUP) < F.col(DROPOFF))),
+    ]
 
 
 def is_valid_trip() -> Column:
@@ -86,7 +87,7 @@ def clean_trips(raw: DataFrame) -> DataFrame:
 
 def _first_reason() -> Column:
     expr = None
-    for reason, fails in REJECTION_RULES:
+    for reason, fails in rejection_rules():
         expr = F.when(fails, F.lit(reason)) if expr is None else expr.when(fails, F.lit(reason))
     return expr
 
