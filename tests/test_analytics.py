@@ -14,7 +14,9 @@ from tripyard.sources.tables import read_raw_trips, read_zones
 
 @pytest.fixture(scope="module")
 def trip_metrics(spark, tables):
-    return metrics.trip_metrics(staging.clean_trips(read_raw_trips(spark, tables))).cache()
+    m = metrics.trip_metrics(staging.clean_trips(read_raw_trips(spark, tables))).cache()
+    yield m
+    m.unpersist()
 
 
 def test_distinct_estimate_within_five_percent(trip_metrics):
