@@ -42,10 +42,15 @@ def double_to_money(col: Column | str, label: str | None = None) -> Column:
 
 
 def double_to_whole(col: Column | str) -> Column:
-    """A double code or count as a long, rounded half away from zero."""
+    """A double code or count as a long, rounded half away from zero.
+
+    Plain double arithmetic (sign × floor(|x| + 0.5)) instead of a decimal
+    round trip: whole-number inputs come out exactly and it costs a few
+    floating-point operations per row.
+    """
     c = _c(col)
     finite = F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-    return F.round(finite, 0).cast(T.DecimalType(38, 0)).cast("long")
+    return (F.signum(finite) * F.floor(F.abs(finite) + F.lit(0.5))).cast("long")
 
 
 def exact_mean(col: Column | str, places: int, integral: bool = False) -> Column:
