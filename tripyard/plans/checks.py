@@ -105,13 +105,14 @@ def quality_report_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All declared tests over the twenty built relations, one row per check.
 
-    Clean trips are written once and every later relation is derived from
-    the stored copy, so the trip table is not re-cleaned for each relation.
+    Clean trips and trip metrics are written once and every later relation
+    is derived from the stored copies, so the eleven marts read stored
+    columns instead of re-deriving metrics each.
     """
     raw = read_raw_trips(spark, tables_dir)
     zones = read_zones(spark, tables_dir)
     clean = materialize(spark, staging.clean_trips(raw), scratch_path(spark, "data_tests_clean"))
-    m = metrics.trip_metrics(clean)
+    m = materialize(spark, metrics.trip_metrics(clean), scratch_path(spark, "data_tests_metrics"))
     dates, times = star.dim_date(clean), star.dim_time(clean)
     locations = lookups.dim_locations(zones)
     fact = star.fact_trips(clean)
