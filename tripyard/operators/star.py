@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.timestamps import clock_text, date_key, time_key
+from tripyard.functions.timestamps import date_key, time_key
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
 
@@ -73,5 +73,3 @@ def fact_trips(clean: DataFrame) -> DataFrame:
         "trip_distance", "fare_amount", "tip_amount", "total_amount", "passenger_count",
     )
 
-
-__all__ = ["dim_date", "dim_time", "fact_trips", "clock_text", "SATURDAY_AND_SUNDAY"]

@@ -128,6 +128,3 @@ def expired_snapshots(manifest: DataFrame, today: _dt.date) -> DataFrame:
     """Manifest rows whose copy has passed its expiry date."""
     return manifest.withColumn("expired", F.col("expires_on") < F.lit(today)).filter("expired")
 
-
-__all__ = ["build_clean_trips", "build_star_schema", "build_marts", "snapshot_tables", "expired_snapshots",
-           "dt"]

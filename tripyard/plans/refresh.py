@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from tripyard.operators import ledger as led
 from tripyard.operators import links
 from tripyard.plans import builds, data_tests as dt, loading
-from tripyard.operators import lookups, metrics, marts, quality as q, star
+from tripyard.operators import metrics, marts, quality as q, star
 from tripyard.plans.raw_load import RAW_COLUMNS
 from tripyard.schemas import RAW_TRIPS
 from tripyard.sinks.tables import materialize
@@ -89,5 +89,3 @@ def monthly_refresh(spark: SparkSession, pages: DataFrame, ledger: DataFrame, la
     report.append(("snapshot", "snapshots", snapshot.count(), "dated copies written"))
     return spark.createDataFrame(report, STEPS)
 
-
-__all__ = ["monthly_refresh", "lookups"]

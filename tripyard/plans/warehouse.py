@@ -7,7 +7,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.operators import lookups, staging
+from tripyard.operators import lookups
 from tripyard.plans import builds
 from tripyard.session import scratch_path
 from tripyard.sources.tables import read_ledger, read_raw_trips, read_zones
@@ -57,5 +57,3 @@ def snapshot_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     }
     return builds.snapshot_tables(spark, tables, SNAPSHOT_DATE, f"{warehouse}/snapshots")
 
-
-__all__ = ["build_clean_trips", "build_star_schema", "build_marts", "snapshot_tables", "staging"]
