@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tripyard.operators import lookups, marts, metrics, staging, star
+from tripyard.session import scratch_path
+from tripyard.sinks.tables import materialize
 from tripyard.sources.tables import read_raw_trips, read_zones
 
 
@@ -38,7 +40,9 @@ def trip_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def rejected_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.rejected_trips(read_raw_trips(spark, tables_dir))
+    """Write the quarantine table of dropped raw rows and return it."""
+    quarantine = staging.rejected_trips(read_raw_trips(spark, tables_dir))
+    return materialize(spark, quarantine, scratch_path(spark, "rejected_trips"))
 
 
 def rejection_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
