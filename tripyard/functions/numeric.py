@@ -75,3 +75,29 @@ def finish_mean(total: Column, count: Column, places: int) -> Column:
 def revenue_sum(col: Column | str = "total_amount") -> Column:
     """Sum of money as decimal(38,2)."""
     return F.sum(_c(col)).cast(T.DecimalType(38, 2))
+
+
+def decimal_units(col: Column | str, scale: int = 2) -> Column:
+    """A decimal with ``scale`` places as a long count of its smallest unit (cents)."""
+    return (_c(col) * F.lit(10 ** scale)).cast("long")
+
+
+def rounded_ratio(numerator: Column, denominator: Column, precision: int, scale: int, label: str) -> Column:
+    """``numerator / denominator`` of longs, rounded half away from zero to a whole
+    number of units of 10**-scale, as decimal(precision, scale).
+
+    The numerator must already be expressed in those units.  The quotient is
+    floored with ``pmod`` on longs, so it is exact; no wide decimal division
+    runs per row.  Null when the denominator is not positive.  A result that
+    does not fit fails the job.
+    """
+    positive = F.when(denominator > 0, denominator)  # null, never zero, when not positive
+    twice = F.abs(numerator) * 2 + positive
+    den = positive * 2
+    units = ((twice - F.pmod(twice, den)) / den).cast("long") * F.signum(numerator).cast("long")
+    limit = 10 ** precision
+    checked = (F.when(F.abs(units) >= F.lit(limit),
+                      F.raise_error(F.concat(F.lit(f"{label} does not fit decimal({precision},{scale}): "),
+                                             units.cast("string"))))
+               .otherwise(units))
+    return (checked.cast(T.DecimalType(18, 0)) / F.lit(10 ** scale)).cast(T.DecimalType(precision, scale))

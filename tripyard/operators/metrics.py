@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.functions.numeric import checked_decimal
+from tripyard.functions.numeric import decimal_units, rounded_ratio
 from tripyard.functions.timestamps import epoch_minutes, epoch_seconds
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -28,14 +28,18 @@ def trip_metrics(clean: DataFrame) -> DataFrame:
     """
     pickup, dropoff = F.col(PICKUP), F.col(DROPOFF)
     seconds = epoch_seconds(dropoff) - epoch_seconds(pickup)
-    speed = F.when(seconds > 0, F.col("trip_distance") * F.lit(3600) / seconds)
-    tip = F.when(F.col("fare_amount") > 0, F.col("tip_amount") / F.col("fare_amount"))
+    # Both ratios are computed on whole cents in long arithmetic: speed in
+    # hundredths is distance_cents × 3600 / seconds, the tip ratio in
+    # hundredths is tip_cents × 100 / fare_cents.
+    speed = rounded_ratio(decimal_units("trip_distance") * F.lit(3600), seconds, 10, 2, "avg_speed_mph")
+    fare_cents = decimal_units("fare_amount")
+    tip = rounded_ratio(decimal_units("tip_amount") * F.lit(100), fare_cents, 10, 2, "tip_pct")
     return clean.withColumns({
         "trip_duration_minutes": (epoch_minutes(dropoff) - epoch_minutes(pickup)).cast("long"),
         "pickup_hour": F.hour(pickup).cast("int"),
         "pickup_day": F.dayofmonth(pickup).cast("int"),
         "pickup_month": F.month(pickup).cast("int"),
         "pickup_date": F.to_date(pickup),
-        "avg_speed_mph": checked_decimal(speed, 10, 2, "avg_speed_mph"),
-        "tip_pct": checked_decimal(tip, 10, 2, "tip_pct"),
+        "avg_speed_mph": speed,
+        "tip_pct": tip,
     })
