@@ -96,6 +96,28 @@ def check_foreign_key(df: DataFrame, column: str, parent: DataFrame, field_name:
     return counted.join(keys, "__key", "left_anti").select(F.col("__key").alias("missing_key"), "rows")
 
 
+def check_foreign_keys(df: DataFrame, relationships: list[tuple[str, DataFrame, str]]) -> DataFrame:
+    """Several foreign-key checks of one relation in one pass.
+
+    ``relationships`` lists (column, parent, parent_field).  Each row's keys
+    are tagged with their column and counted together, combined map-side to
+    one row per distinct (column, key); parents' keys are tagged the same
+    way, so one anti-join finds every orphan.  Returns column_name,
+    missing_key and rows.
+    """
+    tagged = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("long").alias("key"))
+                       for c, _, _ in relationships])
+    counted = (df.select(F.inline(tagged)).filter(F.col("key").isNotNull())
+               .groupBy("column_name", "key").agg(F.count(F.lit(1)).alias("rows")))
+    parents = None
+    for c, parent, field_name in relationships:
+        keys = parent.select(F.lit(c).alias("column_name"), F.col(field_name).cast("long").alias("key"))
+        parents = keys if parents is None else parents.unionByName(keys)
+    parents = broadcast_if_small(parents.distinct())
+    return (counted.join(parents, ["column_name", "key"], "left_anti")
+            .select("column_name", F.col("key").alias("missing_key"), "rows"))
+
+
 def check_row_count(df: DataFrame, expected: int) -> DataFrame:
     """One row: row_count, expected and passed."""
     return (df.agg(F.count(F.lit(1)).alias("row_count"))
@@ -176,12 +198,18 @@ def quality_report(table_name: str, df: DataFrame, rules: list) -> DataFrame:
     row_rules = [r for r in rules if isinstance(r, RowRule)]
     if row_rules:
         parts.append(row_rule_report(table_name, df, row_rules))
+    keys = [r for r in rules if isinstance(r, ForeignKeyRule)]
+    if keys:
+        orphans = check_foreign_keys(df, [(r.column, r.parent, r.parent_field) for r in keys])
+        found = orphans.groupBy("column_name").agg(F.sum("rows").alias("failures"))
+        declared = df.sparkSession.createDataFrame([(r.column,) for r in keys], "column_name string")
+        parts.append(declared.join(found, "column_name", "left").select(
+            F.lit(table_name).alias("table_name"), "column_name", F.lit("relationships").alias("check"),
+            F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
+            F.coalesce(F.col("failures") == 0, F.lit(True)).alias("passed")))
     for r in rules:
         if isinstance(r, UniqueRule):
             failures = check_unique(df, r.column).agg(F.count(F.lit(1)).alias("failures"))
-        elif isinstance(r, ForeignKeyRule):
-            failures = (check_foreign_key(df, r.column, r.parent, r.parent_field)
-                        .agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures")))
         elif isinstance(r, RowCountRule):
             failures = check_row_count(df, r.expected).select(
                 F.when(F.col("passed"), 0).otherwise(1).alias("failures"))

@@ -52,20 +52,15 @@ def check_zone_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_fact_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact keys with no dimension row, per key column; nulls pass."""
+    """Fact keys with no dimension row, per key column, in one pass; nulls pass."""
     clean = _clean(spark, tables_dir)
     fact = star.fact_trips(clean)
     dates, times = star.dim_date(clean), star.dim_time(clean)
     locations = lookups.dim_locations(read_zones(spark, tables_dir))
-    pairs = [("pickup_date_key", dates, "date_key"), ("dropoff_date_key", dates, "date_key"),
-             ("pickup_time_key", times, "time_key"), ("dropoff_time_key", times, "time_key"),
-             ("pickup_location_id", locations, "location_id"), ("dropoff_location_id", locations, "location_id")]
-    out = None
-    for column, parent, key in pairs:
-        part = q.check_foreign_key(fact, column, parent, key).select(
-            F.lit(column).alias("column_name"), F.col("missing_key").cast("long").alias("missing_key"), "rows")
-        out = part if out is None else out.unionByName(part)
-    return out
+    return q.check_foreign_keys(fact, [
+        ("pickup_date_key", dates, "date_key"), ("dropoff_date_key", dates, "date_key"),
+        ("pickup_time_key", times, "time_key"), ("dropoff_time_key", times, "time_key"),
+        ("pickup_location_id", locations, "location_id"), ("dropoff_location_id", locations, "location_id")])
 
 
 def check_pickup_datetime(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -105,16 +100,18 @@ def quality_report_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All declared tests over the twenty built relations, one row per check.
 
-    Clean trips and trip metrics are written once and every later relation
-    is derived from the stored copies, so the eleven marts read stored
-    columns instead of re-deriving metrics each.
+    Clean trips, trip metrics and the dimensions are written once and every
+    later relation is derived from the stored copies, so the eleven marts
+    read stored columns instead of re-deriving metrics each, and the fact's
+    six key checks run as one fused pass against stored dimensions.
     """
     raw = read_raw_trips(spark, tables_dir)
     zones = read_zones(spark, tables_dir)
     clean = materialize(spark, staging.clean_trips(raw), scratch_path(spark, "data_tests_clean"))
     m = materialize(spark, metrics.trip_metrics(clean), scratch_path(spark, "data_tests_metrics"))
-    dates, times = star.dim_date(clean), star.dim_time(clean)
-    locations = lookups.dim_locations(zones)
+    dates = materialize(spark, star.dim_date(clean), scratch_path(spark, "data_tests_dim_date"))
+    times = materialize(spark, star.dim_time(clean), scratch_path(spark, "data_tests_dim_time"))
+    locations = materialize(spark, lookups.dim_locations(zones), scratch_path(spark, "data_tests_dim_locations"))
     fact = star.fact_trips(clean)
     reports = [
         q.quality_report("yellow_taxi_trips_raw", raw, dt.raw_rules()),
