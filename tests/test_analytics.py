@@ -2,6 +2,7 @@
 the duration model against its baseline, and the demand forecast's shape."""
 
 import math
+import os
 
 import numpy as np
 import pytest
@@ -114,3 +115,19 @@ def test_borough_durations_within_rank_error(spark, tables, trip_metrics):
     for r in got:
         v = values[r["borough"]]
         assert _rank_ok(v, r["duration_p50"], 0.5, len(v)) and _rank_ok(v, r["duration_p95"], 0.95, len(v))
+
+
+def test_forecast_beats_flat_mean_on_held_out_months(spark, data_root):
+    import datetime as dt
+    tables_01 = os.path.join(data_root, "sf0.1")
+    m = metrics.trip_metrics(staging.clean_trips(read_raw_trips(spark, tables_01))).cache()
+    counts = {r[0]: r[1] for r in models.daily_counts(m).collect()}
+    ours = flat = 0.0
+    for month in [dt.date(2024, 12, 1), dt.date(2025, 6, 1), dt.date(2025, 10, 1), dt.date(2025, 12, 1)]:
+        forecast = {r["forecast_date"]: r["predicted_trips"] for r in models.forecast_next_month(m, month).collect()}
+        history = [n for d, n in counts.items() if month - dt.timedelta(weeks=8) <= d < month]
+        mean = sum(history) / len(history)
+        ours += sum(abs(p - counts.get(d, 0)) for d, p in forecast.items())
+        flat += sum(abs(mean - counts.get(d, 0)) for d in forecast)
+    m.unpersist()
+    assert ours < flat

@@ -58,3 +58,28 @@ def test_snapshots_copy_rows_and_list_expiry(spark, tables, scratch):
     assert copy.exceptAll(zones).count() == 0 and zones.exceptAll(copy).count() == 0
     expired = builds.expired_snapshots(manifest, dt.date(2026, 6, 1)).collect()
     assert {(r["scope"], r["table_name"]) for r in expired} == {("final", "zone_seed")}
+
+
+def test_zone_csv_reader_keeps_text_values(spark, scratch):
+    path = os.path.join(scratch, "zones.csv")
+    with open(path, "w", newline="") as fh:
+        # Made-up zones in the seed's quoted, headed CSV form with CRLF line ends.
+        fh.write('"LocationID","Borough","Zone","service_zone"\r\n'
+                 '1,"Airfield","Westfield, North","Airfield"\r\n'
+                 '264,"Unknown","N/A","N/A"\r\n'
+                 '265,"N/A","Outside","N/A"\r\n')
+    from tripyard.sources.tables import read_zone_csv
+    rows = [tuple(r) for r in read_zone_csv(spark, path).orderBy("locationid").collect()]
+    assert rows == [(1, "Airfield", "Westfield, North", "Airfield"), (264, "Unknown", "N/A", "N/A"),
+                    (265, "N/A", "Outside", "N/A")]
+
+
+def test_marts_are_published_with_their_row_counts(spark, tables):
+    from tripyard.operators import lookups, marts, metrics
+    clean = staging.clean_trips(read_raw_trips(spark, tables))
+    locations = lookups.dim_locations(read_zones(spark, tables))
+    counts = {r["mart_name"]: r["row_count"] for r in builds.build_marts(spark, clean, locations).collect()}
+    assert list(counts) == list(marts.PUBLISHED_MARTS)
+    m = metrics.trip_metrics(clean)
+    for name, build in marts.PUBLISHED_MARTS.items():
+        assert spark.table(name).count() == counts[name] == build(m, locations).count()
