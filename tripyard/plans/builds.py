@@ -68,11 +68,11 @@ def build_marts(spark: SparkSession, clean: DataFrame, locations: DataFrame,
                 kind: str = "view", warehouse: str | None = None) -> DataFrame:
     """Publish the eleven marts over trip metrics; one row per mart with its row count.
 
-    Marts read the trip metrics (a lazy view over the stored clean trips),
-    never the fact table.
+    Marts read the trip metrics (a view over the stored clean trips, or a
+    stored table when ``kind='table'``), never the fact table.
     """
-    m = metrics.trip_metrics(clean)
-    publish(spark, m, "int_trip_metrics")
+    m = publish(spark, metrics.trip_metrics(clean), "int_trip_metrics", kind,
+                f"{warehouse}/int_trip_metrics" if warehouse else None)
     counts = []
     for name, build in marts.PUBLISHED_MARTS.items():
         path = f"{warehouse}/{name}" if warehouse else None

@@ -150,7 +150,9 @@ def monthly_borough_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
-    m = _metrics(spark, tables_dir)
+    """Twelve relations over the same trips: the metrics are stored once so
+    each mart reads stored columns instead of re-cleaning the raw table."""
+    m = materialize(spark, _metrics(spark, tables_dir), scratch_path(spark, "reconciliation_metrics"))
     loc = _locations(spark, tables_dir)
     built = {name: build(m, loc) for name, build in marts.PUBLISHED_MARTS.items()}
     return marts.mart_reconciliation(m, built)
