@@ -79,13 +79,17 @@ def upsert_by_key(spark: SparkSession, incoming: DataFrame, table_path: str, key
 
     keys = batch.select(key)
     # Partitions touched: those receiving rows and those holding replaced keys.
-    # Only the key and partition columns of the stored table are scanned.
+    # Only the key and partition columns of the stored table are scanned, and
+    # only within the batch's key range: ids are handed out in increasing
+    # ranges per file, so Parquet row-group statistics skip most of the table.
+    low, high = batch.agg(F.min(key), F.max(key)).first()
+    stored_keys = target.select(key, partition_col).filter(F.col(key).between(low, high))
     touched_df = (batch.select(partition_col)
-                  .union(target.select(key, partition_col).join(keys, key, "left_semi").select(partition_col))
+                  .union(stored_keys.join(keys, key, "left_semi").select(partition_col))
                   .distinct())
     touched = [str(r[0]) for r in touched_df.collect()]  # one value per partition
     kept = (target.filter(F.col(partition_col).isin(*touched))
-            .join(keys, key, "left_anti"))
+            .join(keys, key, "left_anti"))  # reads only the touched partitions
     merged = kept.unionByName(batch)
     staged = materialize(spark, merged, scratch_path(spark, "merge"), [partition_col])
     (staged.select(*columns, partition_col).write.mode("overwrite")
