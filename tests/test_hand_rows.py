@@ -137,3 +137,18 @@ def test_results_do_not_depend_on_session_zone(spark, hand_trips):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert before == after
+
+
+def test_duplicate_finder_two_steps_equal_full_grouping(spark):
+    base = raw_row(1)
+    rows = [base, base[:0] + (2,) + base[1:],                                          # plain copy
+            raw_row(3, tip=float("nan")), raw_row(4, tip=float("nan")),                # NaN equals NaN
+            raw_row(5, tip=-0.0), raw_row(6, tip=0.0),                                 # -0.0 equals 0.0
+            raw_row(7, flag=None), raw_row(8, flag=None), raw_row(9, flag=None),       # null equals null
+            raw_row(10, pu=7), raw_row(11, pu=8)]                                      # different content
+    raw = spark.createDataFrame(rows, RAW_TRIPS)
+    full = sorted(tuple(r) for r in staging.duplicate_trip_content(raw).collect())
+    two_step = sorted(tuple(r) for r in staging.duplicate_trip_content(
+        raw, staging.duplicate_candidates(raw)).collect())
+    assert full == two_step == [(1, 2, "yellow_tripdata_2025-01.parquet"), (3, 2, "yellow_tripdata_2025-01.parquet"),
+                                (5, 2, "yellow_tripdata_2025-01.parquet"), (7, 3, "yellow_tripdata_2025-01.parquet")]

@@ -107,20 +107,61 @@ def rejection_summary_by_file(raw: DataFrame) -> DataFrame:
             .withColumn("dropped_share", F.col("dropped_rows").cast("double") / F.col("raw_rows")))
 
 
-def duplicate_trip_content(raw: DataFrame) -> DataFrame:
-    """Groups of raw rows equal in every column but trip_id.
+def _content_columns() -> list[str]:
+    return [f.name for f in RAW_TRIPS.fields if f.name != "trip_id"]
+
+
+def content_hash(raw: DataFrame) -> Column:
+    """64-bit hash of every column but trip_id, equal for rows equal in content.
+
+    NaN and -0.0 are normalised first, because grouping treats all NaNs as
+    one value and -0.0 as 0.0 while their bit patterns hash differently.
+    """
+    parts = []
+    for f in RAW_TRIPS.fields:
+        if f.name == "trip_id":
+            continue
+        c = F.col(f.name)
+        if f.dataType.typeName() == "double":
+            c = F.when(F.isnan(c), F.lit(float("nan"))).otherwise(c + F.lit(0.0))
+        parts.append(c)
+    return F.xxhash64(*parts)
+
+
+def duplicate_groups(raw: DataFrame) -> DataFrame:
+    """Exact groups of rows equal in every column but trip_id, two or more rows.
 
     Spark's grouping treats null as equal to null and normalises NaN, which
     is the equality wanted here.  The count and minimum combine map-side, so
     a group holding a large share of the rows still aggregates in parallel.
     """
-    content = [f.name for f in RAW_TRIPS.fields if f.name != "trip_id"]
-    return (raw.groupBy(*content)
+    return (raw.groupBy(*_content_columns())
             .agg(F.min("trip_id").alias("first_trip_id"), F.count(F.lit(1)).alias("copies"))
             .filter(F.col("copies") > 1)
             .select("first_trip_id", "copies", "filename"))
 
 
+def duplicate_candidates(raw: DataFrame) -> DataFrame:
+    """Content hashes seen on more than one row: a superset of the duplicate groups."""
+    return (raw.select(content_hash(raw).alias("h")).groupBy("h")
+            .agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1).select("h"))
+
+
+def duplicate_trip_content(raw: DataFrame, candidates: DataFrame | None = None) -> DataFrame:
+    """Raw rows loaded more than once: one row per group of identical content.
+
+    With ``candidates`` (from :func:`duplicate_candidates`, already checked to
+    be small enough to broadcast), only rows whose content hash is a
+    candidate are grouped on their full columns, so the wide shuffle carries
+    the suspected copies instead of every row; the result is still exact,
+    since equal rows always share a hash.
+    """
+    if candidates is None:
+        return duplicate_groups(raw)
+    suspects = raw.join(F.broadcast(candidates), content_hash(raw) == candidates["h"], "left_semi")
+    return duplicate_groups(suspects)
+
+
 def out_of_month_trips(raw: DataFrame) -> DataFrame:
     """Raw trips whose pickup month differs from the month named by their file."""
     file_month = F.regexp_extract(F.col("filename"), r"(\d{4})-(\d{2})", 0)

@@ -50,7 +50,18 @@ def rejection_summary_by_file(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def duplicate_trip_content(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return staging.duplicate_trip_content(read_raw_trips(spark, tables_dir))
+    """Copies of raw rows, found in two steps.
+
+    First only a 64-bit content hash per row is shuffled, to find hashes seen
+    more than once; these candidates are stored.  When they are few enough
+    to broadcast, the exact grouping runs only over rows with a candidate
+    hash; otherwise it runs over all rows.
+    """
+    raw = read_raw_trips(spark, tables_dir)
+    candidates = materialize(spark, staging.duplicate_candidates(raw), scratch_path(spark, "duplicate_candidates"))
+    if candidates.limit(lookups.BROADCAST_MAX_ROWS + 1).count() <= lookups.BROADCAST_MAX_ROWS:
+        return staging.duplicate_trip_content(raw, candidates)
+    return staging.duplicate_trip_content(raw)
 
 
 def out_of_month_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
