@@ -1,4 +1,4 @@
-"""Column contracts of every stored layer.
+"""Column schemas of every stored layer.
 
 Raw trips keep the types of the landed files; from staging on the types are
 fixed here and a stored table whose schema differs is an error.
