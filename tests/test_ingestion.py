@@ -105,3 +105,15 @@ def test_union_schema_and_drift(spark):
     drift = sorted(tuple(r) for r in schema_drift.schema_drift_report(inferred).collect())
     assert drift == [("f1", "cbd_fee", "missing", None), ("f2", "VendorID", "spelling", "vendorid"),
                      ("f2", "VendorID", "type", "REAL"), ("f2", "airport_fee", "spelling", "Airport_fee")]
+
+
+def test_discovery_creates_a_missing_ledger(spark, scratch):
+    import os
+    from tripyard.plans.ingestion import discover_files
+    pages = spark.createDataFrame([(7, "u", PAGE, dt.datetime(2025, 1, 1))],
+                                  "page_id long, url string, html string, fetched_at timestamp")
+    ledger = discover_files(spark, pages, os.path.join(scratch, "no_ledger_yet"), os.path.join(scratch, "ledger"),
+                            T0, [2024])
+    rows = {r["file_name"]: r["load_status"] for r in ledger.collect()}
+    assert rows == {"yellow_tripdata_2024-01.parquet": "SCRAPED", "get?f=yellow_tripdata_2024-06.parquet&x=1&y=.parquet":
+                    "SCRAPED", "yellow_tripdata_2024-02.parquet": "SCRAPED"}

@@ -130,3 +130,19 @@ def test_streams_equal_batch_after_restart(spark, scratch, tables):
     daily = spark.read.parquet(daily_path)
     assert sorted(tuple(r) for r in daily.collect()) == sorted(
         tuple(r) for r in marts.daily_summary(metrics.trip_metrics(batch_clean)).collect())
+
+
+def test_inferred_columns_from_landed_files_feed_drift(spark, scratch):
+    from tripyard.operators import schema_drift
+    from tripyard.sources.landing import inferred_columns
+    landing = os.path.join(scratch, "landing")
+    _land(spark, _source_rows(spark, 5), landing, "a.parquet")
+    _land(spark, _source_rows(spark, 5).withColumnRenamed("airport_fee", "Airport_fee")
+          .withColumn("passenger_count", F.col("passenger_count").cast("long")).drop("cbd_congestion_fee"),
+          landing, "b.parquet")
+    inferred = inferred_columns(spark, landing)
+    assert inferred.filter(F.col("file_name") == "a.parquet").count() == 20
+    drift = sorted(tuple(r) for r in schema_drift.schema_drift_report(inferred).collect())
+    assert drift == [("b.parquet", "airport_fee", "spelling", "Airport_fee"),
+                     ("b.parquet", "cbd_congestion_fee", "missing", None),
+                     ("b.parquet", "passenger_count", "type", "NUMBER(38, 0)")]
