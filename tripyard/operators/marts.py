@@ -297,3 +297,47 @@ def mart_reconciliation(clean: DataFrame, marts: dict[str, DataFrame]) -> DataFr
                 & (F.col("total_revenue").isNull() | (F.col("total_revenue") == base_revenue)))
     return summary.select("relation", "trip_count", "total_revenue",
                           F.coalesce(balanced, F.lit(False)).alias("balanced"))
+
+
+# Payment type codes of the trip records and their labels.
+PAYMENT_TYPES = {0: "unknown", 1: "card", 2: "cash", 3: "no charge", 4: "dispute", 5: "unknown", 6: "voided"}
+
+
+def payment_mix_by_borough(m: DataFrame, locations: DataFrame) -> DataFrame:
+    """Trips per month, pickup borough and payment type, with each type's share
+    of the month's trips in that borough.
+
+    The share's window is partitioned by (month, borough) and runs over the
+    aggregated rows, a handful per partition.
+    """
+    label = F.element_at(F.create_map(*[x for k, v in PAYMENT_TYPES.items() for x in (F.lit(k), F.lit(v))]),
+                         F.col("payment_type"))
+    counts = (_pickup_side(m, locations, borough="borough")
+              .groupBy(month_start("pickup_date").alias("month"), "borough", "payment_type")
+              .agg(trip_count(), total_revenue()))
+    per_area = Window.partitionBy("month", "borough")
+    return counts.select(
+        "month", "borough", "payment_type", F.coalesce(label, F.lit("other")).alias("payment_label"),
+        "trip_count", "total_revenue",
+        (F.col("trip_count") / F.sum("trip_count").over(per_area)).alias("trip_share"))
+
+
+def late_arrival_report(valid_raw: DataFrame) -> DataFrame:
+    """Per pickup month, trips that arrived in files of a later month.
+
+    ``valid_raw`` is raw trips that pass staging (raw microseconds and file
+    names).  A trip is late when its file's month is after its pickup month;
+    such trips change marts of months already published.
+    """
+    from tripyard.functions.timestamps import micros_to_date
+    file_month = F.try_to_date(F.concat(F.regexp_extract("filename", r"(\d{4}-\d{2})", 1), F.lit("-01")),
+                               "yyyy-MM-dd")
+    rows = valid_raw.select(F.trunc(micros_to_date("tpep_pickup_datetime"), "month").alias("pickup_month"),
+                            file_month.alias("file_month"))
+    late = F.col("file_month") > F.col("pickup_month")
+    return (rows.groupBy("pickup_month")
+            .agg(F.count(F.lit(1)).alias("trip_count"),
+                 F.count_if(late).cast("long").alias("late_trips"),
+                 F.max(F.when(late, F.col("file_month"))).alias("latest_file_month"))
+            .withColumn("late_share", F.col("late_trips") / F.col("trip_count"))
+            .orderBy("pickup_month"))

@@ -329,3 +329,28 @@ FROM t, (VALUES ('clean_trips'), ('daily_summary'), ('hourly_patterns'), ('weekl
 DIM_LOCATIONS_SQL = """
 SELECT CAST(locationid AS BIGINT) AS location_id, borough, zone AS zone_name, service_zone FROM zone_lookup
 """
+
+PAYMENT_MIX_BY_BOROUGH_SQL = _METRICS_CTE + _ZONES_CTE.replace(
+    "SELECT m.*,", "SELECT m.*, t.payment_type,").replace(
+    "FROM m LEFT JOIN", "FROM m JOIN (SELECT trip_id, payment_type FROM trip_records) t USING (trip_id) LEFT JOIN") + f"""
+, g AS (SELECT CAST(date_trunc('month', pickup_date) AS DATE) AS month, pickup_borough AS borough, payment_type,
+               count(*) AS trip_count, {revenue()} AS total_revenue
+        FROM mz GROUP BY 1, 2, 3)
+SELECT month, borough, payment_type,
+  CASE payment_type WHEN 0 THEN 'unknown' WHEN 1 THEN 'card' WHEN 2 THEN 'cash' WHEN 3 THEN 'no charge'
+    WHEN 4 THEN 'dispute' WHEN 5 THEN 'unknown' WHEN 6 THEN 'voided' ELSE 'other' END AS payment_label,
+  trip_count, total_revenue,
+  CAST(trip_count AS DOUBLE) / sum(trip_count) OVER (PARTITION BY month, borough) AS trip_share
+FROM g
+"""
+
+LATE_ARRIVAL_REPORT_SQL = f"""
+WITH r AS (
+  SELECT CAST(date_trunc('month', make_timestamp(tpep_pickup_datetime // 1000000 * 1000000)) AS DATE) AS pickup_month,
+         TRY_CAST(regexp_extract(filename, '(\\d{{4}}-\\d{{2}})', 1) || '-01' AS DATE) AS file_month
+  FROM trip_records WHERE {VALID_TRIP_RULES})
+SELECT pickup_month, count(*) AS trip_count, count(*) FILTER (WHERE file_month > pickup_month) AS late_trips,
+  max(file_month) FILTER (WHERE file_month > pickup_month) AS latest_file_month,
+  CAST(count(*) FILTER (WHERE file_month > pickup_month) AS DOUBLE) / count(*) AS late_share
+FROM r GROUP BY 1 ORDER BY 1
+"""

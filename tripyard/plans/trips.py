@@ -167,3 +167,11 @@ def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     loc = _locations(spark, tables_dir)
     built = {name: build(m, loc) for name, build in marts.PUBLISHED_MARTS.items()}
     return marts.mart_reconciliation(m, built)
+
+
+def payment_mix_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.payment_mix_by_borough(_metrics(spark, tables_dir), _locations(spark, tables_dir))
+
+
+def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.late_arrival_report(staging.valid_trips(read_raw_trips(spark, tables_dir)))
