@@ -109,11 +109,17 @@ def check_foreign_keys(df: DataFrame, relationships: list[tuple[str, DataFrame,
                        for c, _, _ in relationships])
     counted = (df.select(F.inline(tagged)).filter(F.col("key").isNotNull())
                .groupBy("column_name", "key").agg(F.count(F.lit(1)).alias("rows")))
-    parents = None
+    # Each parent is read once, its distinct keys tagged with every column
+    # that refers to it.
+    by_parent: dict[tuple[int, str], tuple[DataFrame, list[str]]] = {}
     for c, parent, field_name in relationships:
-        keys = parent.select(F.lit(c).alias("column_name"), F.col(field_name).cast("long").alias("key"))
+        by_parent.setdefault((id(parent), field_name), (parent, []))[1].append(c)
+    parents = None
+    for (_, field_name), (parent, columns) in by_parent.items():
+        keys = (parent.select(F.col(field_name).cast("long").alias("key")).distinct()
+                .select(F.explode(F.array(*[F.lit(c) for c in columns])).alias("column_name"), "key"))
         parents = keys if parents is None else parents.unionByName(keys)
-    parents = broadcast_if_small(parents.distinct())
+    parents = broadcast_if_small(parents)
     return (counted.join(parents, ["column_name", "key"], "left_anti")
             .select("column_name", F.col("key").alias("missing_key"), "rows"))
 
