@@ -83,3 +83,23 @@ def test_marts_are_published_with_their_row_counts(spark, tables):
     m = metrics.trip_metrics(clean)
     for name, build in marts.PUBLISHED_MARTS.items():
         assert spark.table(name).count() == counts[name] == build(m, locations).count()
+
+
+def test_incremental_staging_and_fact_equal_full_build(spark, tables, scratch):
+    from tripyard.operators import star
+    raw = read_raw_trips(spark, tables)
+    files = sorted(r[0] for r in raw.select("filename").distinct().collect())
+    raw_path = os.path.join(scratch, "raw")
+    raw.write.partitionBy("filename").parquet(raw_path)
+    stored_raw = spark.read.schema(raw.schema).parquet(raw_path)
+    zones = read_zones(spark, tables)
+    warehouse = os.path.join(scratch, "wh")
+    clean_path = os.path.join(warehouse, "clean")
+    clean = builds.build_clean_trips(spark, stored_raw, clean_path, files[:20])
+    builds.build_star_schema(spark, clean, zones, warehouse)
+    clean = builds.build_clean_trips(spark, stored_raw, clean_path, files[20:])
+    changed = staging.clean_trips(stored_raw.filter(F.col("filename").isin(*files[20:])))
+    fact = builds.build_star_schema(spark, clean, zones, warehouse, changed)
+    full_clean = staging.clean_trips(raw)
+    assert sorted(tuple(r) for r in clean.collect()) == sorted(tuple(r) for r in full_clean.collect())
+    assert sorted(tuple(r) for r in fact.collect()) == sorted(tuple(r) for r in star.fact_trips(full_clean).collect())

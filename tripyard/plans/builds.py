@@ -14,7 +14,8 @@ from pyspark.sql import types as T
 
 from tripyard.operators import lookups, marts, metrics, quality as q, staging, star
 from tripyard.plans import data_tests as dt
-from tripyard.sinks.tables import materialize, publish, write_table
+from tripyard.schemas import FACT_TRIPS
+from tripyard.sinks.tables import materialize, publish, read_or_empty, write_table
 from tripyard.sinks.upsert import MergeError, upsert_by_key
 from tripyard.streaming.trips import pickup_month_key
 
@@ -24,8 +25,16 @@ def fact_month_key(date_key: str = "pickup_date_key"):
     return (F.col(date_key) / 100).cast("int")
 
 
-def build_clean_trips(spark: SparkSession, raw: DataFrame, clean_path: str) -> DataFrame:
-    """Validate and type raw trips and merge them into the stored clean table by trip_id."""
+def build_clean_trips(spark: SparkSession, raw: DataFrame, clean_path: str,
+                      files: list[str] | None = None) -> DataFrame:
+    """Validate and type raw trips and merge them into the stored clean table by trip_id.
+
+    With ``files``, only those raw files are staged: the raw table is
+    partitioned by file name, so the scan reads just their partitions, and
+    the merge rewrites just the pickup months they touch.
+    """
+    if files is not None:
+        raw = raw.filter(F.col("filename").isin(*files))
     return upsert_by_key(spark, staging.clean_trips(raw), clean_path, "trip_id", "pickup_month",
                          pickup_month_key())
 
@@ -46,16 +55,23 @@ def build_zone_dimension(spark: SparkSession, seed: DataFrame, warehouse: str) -
     return materialize(spark, lookups.dim_locations(staged), f"{warehouse}/dim_locations")
 
 
-def build_star_schema(spark: SparkSession, clean: DataFrame, zones: DataFrame, warehouse: str) -> DataFrame:
+def build_star_schema(spark: SparkSession, clean: DataFrame, zones: DataFrame, warehouse: str,
+                      changed: DataFrame | None = None) -> DataFrame:
     """Rebuild the three dimensions, merge the fact and test its keys.
 
-    Raises when a date or time key of the fact has no dimension row; unknown
-    location ids are reported by the data tests, as declared, not raised.
+    ``clean`` is the whole clean table, from which the dimensions are
+    rebuilt; ``changed``, when given, holds only the clean rows that changed
+    in this run, and only their fact rows are merged.  Raises when a date or
+    time key of the fact has no dimension row; unknown location ids are
+    reported by the data tests, as declared, not raised.
     """
     dates = materialize(spark, star.dim_date(clean), f"{warehouse}/dim_date")
     times = materialize(spark, star.dim_time(clean), f"{warehouse}/dim_time")
     locations = materialize(spark, lookups.dim_locations(zones), f"{warehouse}/dim_locations")
-    fact = upsert_by_key(spark, star.fact_trips(clean), f"{warehouse}/fact_trips", "trip_id",
+    fact_path = f"{warehouse}/fact_trips"
+    no_fact_yet = read_or_empty(spark, fact_path, FACT_TRIPS).limit(1).count() == 0
+    source = clean if changed is None or no_fact_yet else changed
+    fact = upsert_by_key(spark, star.fact_trips(source), fact_path, "trip_id",
                          "pickup_month", fact_month_key())
     for column, parent, field in [("pickup_date_key", dates, "date_key"), ("dropoff_date_key", dates, "date_key"),
                                   ("pickup_time_key", times, "time_key"), ("dropoff_time_key", times, "time_key")]:

@@ -14,12 +14,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.operators import ledger as led
-from tripyard.operators import links
+from tripyard.operators import links, marts, metrics, quality as q, staging, star
 from tripyard.plans import builds, data_tests as dt, loading
-from tripyard.operators import metrics, marts, quality as q, star
 from tripyard.plans.raw_load import RAW_COLUMNS
-from tripyard.schemas import RAW_TRIPS
-from tripyard.sinks.tables import materialize
+from tripyard.schemas import CLEAN_TRIPS, RAW_TRIPS
+from tripyard.sinks.tables import materialize, read_or_empty
 
 RUN_DATE = _dt.date(2026, 3, 1)
 RUN_TIMESTAMP = _dt.datetime(2026, 3, 1, 10, 0, 0, tzinfo=_dt.timezone.utc)
@@ -56,11 +55,18 @@ def monthly_refresh(spark: SparkSession, pages: DataFrame, ledger: DataFrame, la
                    f"{ok} of {outcomes.count()} pending files loaded"))
 
     raw_now = spark.read.schema(RAW_TRIPS).parquet(raw_path)
-    clean = builds.build_clean_trips(spark, raw_now, f"{warehouse}/clean_trips")
-    report.append(("clean", "clean_trips", clean.count(), "merged by trip_id"))
+    clean_path = f"{warehouse}/clean_trips"
+    # Stage only the files loaded in this run once a clean table exists; the
+    # first run stages all history.
+    loaded = [r["file_name"] for r in outcomes.filter(F.col("load_status") == "SUCCESS").collect()]
+    first_run = read_or_empty(spark, clean_path, CLEAN_TRIPS).limit(1).count() == 0
+    clean = builds.build_clean_trips(spark, raw_now, clean_path, None if first_run else loaded)
+    changed = None if first_run else staging.clean_trips(raw_now.filter(F.col("filename").isin(*loaded)))
+    report.append(("clean", "clean_trips", clean.count(),
+                   "all files staged" if first_run else f"{len(loaded)} loaded files staged"))
 
     builds.build_zone_dimension(spark, zones, f"{warehouse}/zone_build")
-    fact = builds.build_star_schema(spark, clean, zones, warehouse)
+    fact = builds.build_star_schema(spark, clean, zones, warehouse, changed)
     locations = spark.read.parquet(f"{warehouse}/dim_locations")
     report.append(("star", "fact_trips", fact.count(), "dimensions rebuilt, fact merged"))
 
