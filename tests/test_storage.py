@@ -146,3 +146,20 @@ def test_inferred_columns_from_landed_files_feed_drift(spark, scratch):
     assert drift == [("b.parquet", "airport_fee", "spelling", "Airport_fee"),
                      ("b.parquet", "cbd_congestion_fee", "missing", None),
                      ("b.parquet", "passenger_count", "type", "NUMBER(38, 0)")]
+
+
+def test_ingest_stream_loads_drifting_types_and_survives_a_bad_file(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    _land(spark, _source_rows(spark, 6), landing, "d0.parquet")
+    _land(spark, _source_rows(spark, 4, 50).withColumn("passenger_count", F.col("passenger_count").cast("long"))
+          .withColumnRenamed("airport_fee", "Airport_fee"), landing, "d1.parquet")
+    with open(os.path.join(landing, "d2.parquet"), "w") as fh:
+        fh.write("not parquet")  # made up for the test: a corrupt landed file
+    args = dict(raw_path=os.path.join(scratch, "raw"), ranges_path=os.path.join(scratch, "ranges"),
+                ledger_path=os.path.join(scratch, "ledger"), checkpoint=os.path.join(scratch, "ck"))
+    file_ingest.ingest_new_files(spark, landing, max_files_per_trigger=2, **args)
+    counts = {r["filename"]: r["rows_loaded"] for r in
+              file_ingest.loaded_rows_per_file(spark, args["raw_path"]).collect()}
+    assert counts == {"d0.parquet": 6, "d1.parquet": 4}
+    ledger = {r["file_name"]: r["load_status"] for r in spark.read.parquet(args["ledger_path"]).collect()}
+    assert ledger == {"d0.parquet": "SUCCESS", "d1.parquet": "SUCCESS", "d2.parquet": "FAILED_LOAD"}

@@ -1,10 +1,14 @@
 """Loading landed files as a file stream: each file once, restartable.
 
-The file source's checkpoint is the only state: it records which files each
-micro-batch took, so a restart neither skips nor repeats a file.  Each batch
-is loaded like the batch path (id ranges reserved before rows are written,
-raw partitions replaced per file), which makes a replayed batch harmless.
-The stream runs with an available-now trigger and stops when caught up.
+The stream is the arrival log of the landing folder: a binary-file source
+that selects only each new file's path, so the stream itself never reads
+file contents.  Each micro-batch hands its file names to the batch loader,
+which reads them under the raw schema (files grouped by physical schema, so
+drifting types and spellings load), reserves id ranges before writing and
+replaces raw partitions per file, which makes a replayed batch harmless.  A
+file that cannot be read is recorded as failed and the stream goes on.  The
+file source's checkpoint is the only state; the stream runs with an
+available-now trigger and stops when caught up.
 """
 
 from __future__ import annotations
@@ -13,12 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.plans.raw_load import reserve_id_ranges, with_trip_ids, write_raw
-from tripyard.schemas import RAW_TRIPS, SOURCE_TRIP_FIELDS, SUCCESS
+from tripyard.plans.raw_load import load_landed_files
+from tripyard.schemas import RAW_TRIPS
 from tripyard.session import scratch_path
 from tripyard.sinks.tables import read_or_empty, replace_table
 
-SOURCE_SCHEMA = T.StructType([f for f in RAW_TRIPS.fields if f.name in SOURCE_TRIP_FIELDS])
+# The binary-file source's fixed columns; only ``path`` is selected.
+BINARY_FILE = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modificationTime", T.TimestampType()),
+    T.StructField("length", T.LongType()),
+    T.StructField("content", T.BinaryType()),
+])
 
 STREAM_LEDGER = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -28,16 +38,17 @@ STREAM_LEDGER = T.StructType([
 ])
 
 
-def _load_batch(spark: SparkSession, raw_path: str, ranges_path: str, ledger_path: str, id_floor: int):
+def _load_batch(spark: SparkSession, landing_dir: str, raw_path: str, ranges_path: str, ledger_path: str,
+                id_floor: int):
     def run(batch: DataFrame, batch_id: int) -> None:
-        counts = {r["filename"]: r["n"] for r in
-                  batch.groupBy("filename").agg(F.count(F.lit(1)).alias("n")).collect()}
-        if not counts:
+        names = [r["file_name"] for r in batch.select(F.substring_index("path", "/", -1).alias("file_name"))
+                 .distinct().collect()]  # one row per new file
+        if not names:
             return
-        ranges = reserve_id_ranges(spark, counts, ranges_path, id_floor)
-        write_raw(with_trip_ids(batch, ranges), raw_path)
+        outcomes = load_landed_files(spark, landing_dir, names, raw_path, ranges_path, id_floor)
+        done = outcomes.select("file_name", "rows_loaded", "load_status",
+                               F.lit(batch_id).cast("long").alias("batch_id"))
         seen = read_or_empty(spark, ledger_path, STREAM_LEDGER)
-        done = spark.createDataFrame([(n, c, SUCCESS, batch_id) for n, c in sorted(counts.items())], STREAM_LEDGER)
         merged = seen.join(done.select("file_name"), "file_name", "left_anti").unionByName(done)
         replace_table(spark, merged, ledger_path, scratch_path(spark, "stream_ledger"))
     return run
@@ -51,15 +62,14 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, raw_path: str, range
     With ``archive_dir`` the source moves each processed file there (Spark's
     ``cleanSource=archive``); otherwise landed files are left in place.
     """
-    reader = spark.readStream.schema(SOURCE_SCHEMA)
+    reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    rows = reader.parquet(landing_dir).select(
-        *SOURCE_TRIP_FIELDS, F.col("_metadata.file_name").alias("filename"),
-        F.col("_metadata.row_index").alias("row_index"))
-    query = (rows.writeStream.foreachBatch(_load_batch(spark, raw_path, ranges_path, ledger_path, id_floor))
+    arrivals = reader.load(landing_dir).select("path")
+    query = (arrivals.writeStream
+             .foreachBatch(_load_batch(spark, landing_dir, raw_path, ranges_path, ledger_path, id_floor))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
 
