@@ -78,12 +78,24 @@ def test_pagerank_matches_dense_solve(spark):
     assert abs(sum(got.values()) - 1.0) < 1e-9
 
 
-def test_zone_rank_covers_every_zone(spark, tables, trip_metrics):
-    ranks = graph.zone_flow_rank(spark, trip_metrics)
-    used = trip_metrics.select(F.col("pulocationid").alias("z")).union(
-        trip_metrics.select(F.col("dolocationid").alias("z"))).distinct().count()
-    assert ranks.count() == used
-    assert abs(ranks.agg(F.sum("rank")).first()[0] - 1.0) < 1e-6
+def test_zone_rank_matches_dense_solve(spark, tables, trip_metrics):
+    got = {r["location_id"]: r["rank"] for r in graph.zone_flow_rank(spark, trip_metrics).collect()}
+    edges = [tuple(r) for r in graph.flow_edges(trip_metrics).collect()]
+    nodes = sorted({e[0] for e in edges} | {e[1] for e in edges})
+    assert sorted(got) == nodes
+    index = {z: i for i, z in enumerate(nodes)}
+    n, d = len(nodes), 0.85
+    out = {}
+    for s, t, w in edges:
+        out[s] = out.get(s, 0.0) + w
+    m = np.zeros((n, n))
+    for s, t, w in edges:
+        m[index[t], index[s]] += w / out[s]
+    for z in nodes:
+        if z not in out:
+            m[:, index[z]] = 1.0 / n
+    want = np.linalg.solve(np.eye(n) - d * m, np.full(n, (1 - d) / n))
+    assert max(abs(got[z] - want[index[z]]) / want[index[z]] for z in nodes) <= 1e-6
 
 
 def test_duration_model_beats_median(spark, tables):

@@ -26,12 +26,13 @@ def flow_edges(m: DataFrame) -> DataFrame:
 
 
 def weighted_pagerank(spark: SparkSession, edges: DataFrame, nodes: DataFrame, damping: float = DAMPING,
-                      tol: float = 1e-10, max_blocks: int = 40, block: int = 10) -> DataFrame:
+                      tol: float = 1e-11, max_blocks: int = 60, block: int = 6) -> DataFrame:
     """Fixed point of r(v) = (1-d)/n + d·(Σ_u r(u)·w(u,v)/out(u) + Σ_dangling r(u)/n).
 
     ``nodes`` has column ``node``; ``edges`` has src, dst, weight.  Steps run
-    in blocks of ``block`` between checkpoints; iteration stops when a
-    block changes the ranks by less than ``tol`` in L1.
+    in blocks of ``block``; the last two steps of a block are checkpointed
+    and iteration stops when one step changes the ranks by less than ``tol``
+    in L1, which bounds the remaining error by tol·d/(1-d).
     """
     checkpoint_root(spark)
     n = nodes.count()
@@ -44,21 +45,24 @@ def weighted_pagerank(spark: SparkSession, edges: DataFrame, nodes: DataFrame, d
     # The mass passed along edges is summed over the node set (one row per
     # zone), which also yields the dangling and teleport share.
     all_nodes = Window.partitionBy()
+
+    def advance(ranks: DataFrame) -> DataFrame:
+        passed = (norm.join(ship(ranks.withColumnRenamed("node", "src")), "src")
+                  .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
+        c = F.coalesce(F.col("c"), F.lit(0.0))
+        return (nodes.join(passed, "node", "left")
+                .select("node", (F.lit(damping) * c
+                                 + (F.lit(1.0) - F.lit(damping) * F.sum(c).over(all_nodes)) / F.lit(n))
+                        .alias("rank")))
+
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     for _ in range(max_blocks):
-        step = ranks
-        for _ in range(block):
-            passed = (norm.join(ship(step.withColumnRenamed("node", "src")), "src")
-                      .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-            c = F.coalesce(F.col("c"), F.lit(0.0))
-            step = (nodes.join(passed, "node", "left")
-                    .select("node", (F.lit(damping) * c
-                                     + (F.lit(1.0) - F.lit(damping) * F.sum(c).over(all_nodes)) / F.lit(n))
-                            .alias("rank")))
-        step = step.checkpoint()
-        delta = (step.join(ranks.withColumnRenamed("rank", "old"), "node")
+        for _ in range(block - 1):
+            ranks = advance(ranks)
+        before = ranks.checkpoint()
+        ranks = advance(before).checkpoint()
+        delta = (ranks.join(before.withColumnRenamed("rank", "old"), "node")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
-        ranks = step
         if delta < tol:
             break
     return ranks
