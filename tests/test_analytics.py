@@ -120,7 +120,7 @@ def test_forecast_covers_next_month(spark, tables):
 def test_borough_durations_within_rank_error(spark, tables, trip_metrics):
     loc = lookups.dim_locations(read_zones(spark, tables))
     got = approx.approx_duration_percentiles_by_borough(trip_metrics, loc).collect()
-    joined = marts._pickup_side(trip_metrics, loc, borough="borough").select("borough", "trip_duration_minutes")
+    joined = marts.pickup_side(trip_metrics, loc, borough="borough").select("borough", "trip_duration_minutes")
     values = {}
     for r in joined.collect():
         values.setdefault(r[0], []).append(r[1])

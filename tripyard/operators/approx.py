@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripyard.functions.timestamps import month_start
-from tripyard.operators.marts import _pickup_side
+from tripyard.operators.marts import pickup_side
 
 # Relative standard deviation of the distinct-count sketch.
 DISTINCT_RSD = 0.01
@@ -33,7 +33,7 @@ def approx_fare_quantiles_by_hour(m: DataFrame) -> DataFrame:
 
 def approx_duration_percentiles_by_borough(m: DataFrame, locations: DataFrame) -> DataFrame:
     q = F.percentile_approx("trip_duration_minutes", [0.5, 0.95], QUANTILE_ACCURACY)
-    return (_pickup_side(m, locations, borough="borough").groupBy("borough")
+    return (pickup_side(m, locations, borough="borough").groupBy("borough")
             .agg(F.count(F.lit(1)).alias("trip_count"), q.alias("q"))
             .select("borough", "trip_count", F.col("q")[0].cast("long").alias("duration_p50"),
                     F.col("q")[1].cast("long").alias("duration_p95")))

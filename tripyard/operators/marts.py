@@ -171,19 +171,21 @@ def time_of_day_analysis(m: DataFrame) -> DataFrame:
     return _sorted(out, F.desc("trip_count"), "time_of_day")
 
 
-def _pickup_side(m: DataFrame, locations: DataFrame, **names: str) -> DataFrame:
+def pickup_side(m: DataFrame, locations: DataFrame, **names: str) -> DataFrame:
+    """Left-join pickup zone attributes, renamed as ``new=old`` keyword pairs."""
     cols = [F.col("location_id").alias("pulocationid")] + [F.col(src).alias(dst) for dst, src in names.items()]
     return m.join(broadcast_if_small(locations.select(*cols)), "pulocationid", "left")
 
 
-def _dropoff_side(m: DataFrame, locations: DataFrame, **names: str) -> DataFrame:
+def dropoff_side(m: DataFrame, locations: DataFrame, **names: str) -> DataFrame:
+    """Left-join dropoff zone attributes, renamed as ``new=old`` keyword pairs."""
     cols = [F.col("location_id").alias("dolocationid")] + [F.col(src).alias(dst) for dst, src in names.items()]
     return m.join(broadcast_if_small(locations.select(*cols)), "dolocationid", "left")
 
 
 def borough_analysis(m: DataFrame, locations: DataFrame) -> DataFrame:
     """Measures by pickup borough; trips from unknown zones form the null row."""
-    out = _pickup_side(m, locations, borough="borough").groupBy("borough").agg(
+    out = pickup_side(m, locations, borough="borough").groupBy("borough").agg(
         trip_count(),
         a2("total_amount", "avg_revenue"),
         total_revenue(),
@@ -197,7 +199,7 @@ def borough_analysis(m: DataFrame, locations: DataFrame) -> DataFrame:
 
 def zone_analysis(m: DataFrame, locations: DataFrame) -> DataFrame:
     """Measures by pickup zone name and borough; ids sharing both merge."""
-    out = (_pickup_side(m, locations, zone_name="zone_name", borough="borough")
+    out = (pickup_side(m, locations, zone_name="zone_name", borough="borough")
            .groupBy("zone_name", "borough").agg(
                trip_count(),
                a2("total_amount", "avg_revenue"),
@@ -210,7 +212,7 @@ def zone_analysis(m: DataFrame, locations: DataFrame) -> DataFrame:
 
 def revenue_analysis(m: DataFrame, locations: DataFrame) -> DataFrame:
     """Measures per directed pair of pickup and dropoff boroughs."""
-    routed = _dropoff_side(_pickup_side(m, locations, pickup_borough="borough"),
+    routed = dropoff_side(pickup_side(m, locations, pickup_borough="borough"),
                            locations, dropoff_borough="borough")
     out = routed.groupBy("pickup_borough", "dropoff_borough").agg(
         trip_count(),
@@ -233,7 +235,7 @@ def zone_pair_flows(m: DataFrame) -> DataFrame:
 
 def borough_hourly_demand(m: DataFrame, locations: DataFrame) -> DataFrame:
     """Trips, revenue, speed and duration per pickup borough and hour."""
-    return _pickup_side(m, locations, borough="borough").groupBy("borough", "pickup_hour").agg(
+    return pickup_side(m, locations, borough="borough").groupBy("borough", "pickup_hour").agg(
         trip_count(),
         total_revenue(),
         a2("avg_speed_mph", "avg_speed"),
@@ -243,7 +245,7 @@ def borough_hourly_demand(m: DataFrame, locations: DataFrame) -> DataFrame:
 
 def monthly_borough_revenue(m: DataFrame, locations: DataFrame) -> DataFrame:
     """Revenue trend per month and pickup borough."""
-    return (_pickup_side(m, locations, borough="borough")
+    return (pickup_side(m, locations, borough="borough")
             .groupBy(month_start("pickup_date").alias("month"), "borough").agg(
                 trip_count(),
                 total_revenue(),
@@ -312,7 +314,7 @@ def payment_mix_by_borough(m: DataFrame, locations: DataFrame) -> DataFrame:
     """
     label = F.element_at(F.create_map(*[x for k, v in PAYMENT_TYPES.items() for x in (F.lit(k), F.lit(v))]),
                          F.col("payment_type"))
-    counts = (_pickup_side(m, locations, borough="borough")
+    counts = (pickup_side(m, locations, borough="borough")
               .groupBy(month_start("pickup_date").alias("month"), "borough", "payment_type")
               .agg(trip_count(), total_revenue()))
     per_area = Window.partitionBy("month", "borough")
