@@ -51,13 +51,18 @@ def read_stream_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def daily_summary_stream(spark: SparkSession, source: str, result_path: str, checkpoint: str,
-                         max_files_per_trigger: int | None = None) -> None:
+                         max_files_per_trigger: int | None = None, state_partitions: int = 16) -> None:
     """Keep the daily summary current as raw trips arrive.
 
-    The aggregation state holds one entry per pickup date.  Each batch
-    rewrites the result table whole from the complete output, so a replayed
-    batch rewrites the same rows.
+    The aggregation state holds one entry per pickup date, spread over
+    ``state_partitions`` state-store partitions (fixed in the checkpoint at
+    the first start; streaming does not coalesce them adaptively).  The
+    stream is built in a child session so the caller's shuffle width is
+    left alone.  Each batch rewrites the result table whole from the
+    complete output, so a replayed batch rewrites the same rows.
     """
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     m = metrics.trip_metrics(staging.clean_trips(_raw_stream(spark, source, max_files_per_trigger)))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
