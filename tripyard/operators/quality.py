@@ -96,6 +96,24 @@ def check_foreign_key(df: DataFrame, column: str, parent: DataFrame, field_name:
     return counted.join(keys, "__key", "left_anti").select(F.col("__key").alias("missing_key"), "rows")
 
 
+def check_uniques(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Several uniqueness checks of one relation in one pass.
+
+    Each row's values are tagged with their column and grouped together
+    (combined map-side), so the relation is shuffled once however many
+    columns are checked.  Returns column_name and failures, the number of
+    non-null values seen more than once, for every checked column.
+    """
+    tagged = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
+                       for c in columns])
+    repeated = (df.select(F.inline(tagged)).filter(F.col("value").isNotNull())
+                .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+                .filter(F.col("n") > 1).groupBy("column_name").agg(F.count(F.lit(1)).alias("failures")))
+    declared = df.sparkSession.createDataFrame([(c,) for c in columns], "column_name string")
+    return declared.join(repeated, "column_name", "left").select(
+        "column_name", F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"))
+
+
 def check_foreign_keys(df: DataFrame, relationships: list[tuple[str, DataFrame, str]]) -> DataFrame:
     """Several foreign-key checks of one relation in one pass.
 
@@ -213,10 +231,13 @@ def quality_report(table_name: str, df: DataFrame, rules: list) -> DataFrame:
             F.lit(table_name).alias("table_name"), "column_name", F.lit("relationships").alias("check"),
             F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
             F.coalesce(F.col("failures") == 0, F.lit(True)).alias("passed")))
+    uniques = [r.column for r in rules if isinstance(r, UniqueRule)]
+    if uniques:
+        parts.append(check_uniques(df, uniques).select(
+            F.lit(table_name).alias("table_name"), "column_name", F.lit("unique").alias("check"), "failures",
+            (F.col("failures") == 0).alias("passed")))
     for r in rules:
-        if isinstance(r, UniqueRule):
-            failures = check_unique(df, r.column).agg(F.count(F.lit(1)).alias("failures"))
-        elif isinstance(r, RowCountRule):
+        if isinstance(r, RowCountRule):
             failures = check_row_count(df, r.expected).select(
                 F.when(F.col("passed"), 0).otherwise(1).alias("failures"))
         else:
