@@ -3,7 +3,7 @@
 import pytest
 
 from tripyard.operators import ledger_sql, quality_sql, trips_sql
-from tripyard.plans import checks, ingestion, trips
+from tripyard.plans import checks, ingestion, trips, warehouse
 
 from helpers import canon, duckdb_rows
 
@@ -47,6 +47,9 @@ CASES = [
     (checks.check_pickup_datetime, quality_sql.CHECK_PICKUP_DATETIME_SQL),
     (checks.check_dropoff_after_pickup, quality_sql.CHECK_DROPOFF_AFTER_PICKUP_SQL),
     (checks.check_metric_ranges, quality_sql.CHECK_METRIC_RANGES_SQL),
+    (checks.quality_report_staging, quality_sql.QUALITY_REPORT_STAGING_SQL),
+    (warehouse.build_marts, trips_sql.BUILD_MARTS_SQL),
+    (warehouse.snapshot_tables, trips_sql.SNAPSHOT_TABLES_SQL),
     (ingestion.ledger_backlog, ledger_sql.LEDGER_BACKLOG_SQL),
     (ingestion.pending_files_to_load, ledger_sql.PENDING_FILES_TO_LOAD_SQL),
     (ingestion.ledger_status_summary, ledger_sql.LEDGER_STATUS_SUMMARY_SQL),

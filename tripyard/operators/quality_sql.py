@@ -65,3 +65,25 @@ UNION ALL
 SELECT 'dropoff_location_id', dolocationid, count(*) FROM c
 WHERE dolocationid NOT IN (SELECT locationid FROM zone_lookup) GROUP BY 2
 """
+
+# The twelve tests of the clean-trips relation with their failure counts.
+QUALITY_REPORT_STAGING_SQL = f"""
+WITH c AS ({CLEAN_TRIPS_SQL}),
+r AS (
+  SELECT 'tpep_dropoff_datetime' AS column_name, 'greater_than' AS "check",
+         count(*) FILTER (WHERE NOT coalesce(tpep_dropoff_datetime > tpep_pickup_datetime, false)) AS failures FROM c
+  UNION ALL SELECT 'vendorid', 'not_null', count(*) FILTER (WHERE vendorid IS NULL) FROM c
+  UNION ALL SELECT 'tpep_pickup_datetime', 'not_null', count(*) FILTER (WHERE tpep_pickup_datetime IS NULL) FROM c
+  UNION ALL SELECT 'tpep_pickup_datetime', 'valid_datetime',
+    count(*) FILTER (WHERE tpep_pickup_datetime <= TIMESTAMP '2000-01-01 00:00:00') FROM c
+  UNION ALL SELECT 'tpep_dropoff_datetime', 'not_null', count(*) FILTER (WHERE tpep_dropoff_datetime IS NULL) FROM c
+  UNION ALL SELECT 'tpep_dropoff_datetime', 'valid_datetime',
+    count(*) FILTER (WHERE tpep_dropoff_datetime <= TIMESTAMP '2000-01-01 00:00:00') FROM c
+  UNION ALL SELECT 'passenger_count', 'range', count(*) FILTER (WHERE passenger_count < 0) FROM c
+  UNION ALL SELECT 'trip_distance', 'range', count(*) FILTER (WHERE trip_distance < 0) FROM c
+  UNION ALL SELECT 'fare_amount', 'range', count(*) FILTER (WHERE fare_amount < 0) FROM c
+  UNION ALL SELECT 'total_amount', 'range', count(*) FILTER (WHERE total_amount < 0) FROM c
+  UNION ALL SELECT 'pulocationid', 'not_null', count(*) FILTER (WHERE pulocationid IS NULL) FROM c
+  UNION ALL SELECT 'dolocationid', 'not_null', count(*) FILTER (WHERE dolocationid IS NULL) FROM c)
+SELECT 'clean_trips' AS table_name, column_name, "check", failures, failures = 0 AS passed FROM r
+"""

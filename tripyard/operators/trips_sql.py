@@ -354,3 +354,35 @@ SELECT pickup_month, count(*) AS trip_count, count(*) FILTER (WHERE file_month >
   CAST(count(*) FILTER (WHERE file_month > pickup_month) AS DOUBLE) / count(*) AS late_share
 FROM r GROUP BY 1 ORDER BY 1
 """
+
+# Rows each published mart holds.
+BUILD_MARTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS mart_name, count(*) AS row_count FROM ({sql})"
+    for name, sql in [("daily_summary", DAILY_SUMMARY_SQL), ("hourly_patterns", HOURLY_PATTERNS_SQL),
+                      ("weekly_analysis", WEEKLY_ANALYSIS_SQL), ("monthly_analysis", MONTHLY_ANALYSIS_SQL),
+                      ("yearly_analysis", YEARLY_ANALYSIS_SQL), ("day_of_week_analysis", DAY_OF_WEEK_ANALYSIS_SQL),
+                      ("time_period_analysis", TIME_PERIOD_ANALYSIS_SQL),
+                      ("time_of_day_analysis", TIME_OF_DAY_ANALYSIS_SQL), ("borough_analysis", BOROUGH_ANALYSIS_SQL),
+                      ("zone_analysis", ZONE_ANALYSIS_SQL), ("revenue_analysis", REVENUE_ANALYSIS_SQL)])
+
+# Rows copied per scope and table on 2026-03-01, with each scope's retention.
+SNAPSHOT_TABLES_SQL = f"""
+WITH n AS (
+  SELECT 'raw_trips' AS table_name, (SELECT count(*) FROM trip_records) AS rows_copied
+  UNION ALL SELECT 'file_ledger', (SELECT count(*) FROM file_ledger)
+  UNION ALL SELECT 'zone_seed', (SELECT count(*) FROM zone_lookup)
+  UNION ALL SELECT 'clean_trips', (SELECT count(*) FROM ({CLEAN_TRIPS_SQL}))
+  UNION ALL SELECT 'dim_date', (SELECT count(*) FROM ({DIM_DATE_SQL}))
+  UNION ALL SELECT 'dim_time', (SELECT count(*) FROM ({DIM_TIME_SQL}))
+  UNION ALL SELECT 'dim_locations', (SELECT count(*) FROM zone_lookup)
+  UNION ALL SELECT 'fact_trips', (SELECT count(*) FROM ({CLEAN_TRIPS_SQL}))),
+s AS (SELECT * FROM (VALUES
+  ('full', 'raw_trips', 180), ('full', 'file_ledger', 180), ('full', 'zone_seed', 180),
+  ('full', 'clean_trips', 180), ('full', 'dim_date', 180), ('full', 'dim_time', 180),
+  ('full', 'dim_locations', 180), ('full', 'fact_trips', 180), ('raw', 'raw_trips', 730),
+  ('final', 'dim_date', 90), ('final', 'dim_time', 90), ('final', 'dim_locations', 90),
+  ('final', 'fact_trips', 90)) AS t(scope, table_name, days))
+SELECT scope, s.table_name, DATE '2026-03-01' AS snapshot_date,
+  CAST(DATE '2026-03-01' + CAST(days AS INTEGER) AS DATE) AS expires_on, rows_copied, false AS expired
+FROM s JOIN n USING (table_name)
+"""
