@@ -117,3 +117,38 @@ def test_discovery_creates_a_missing_ledger(spark, scratch):
     rows = {r["file_name"]: r["load_status"] for r in ledger.collect()}
     assert rows == {"yellow_tripdata_2024-01.parquet": "SCRAPED", "get?f=yellow_tripdata_2024-06.parquet&x=1&y=.parquet":
                     "SCRAPED", "yellow_tripdata_2024-02.parquet": "SCRAPED"}
+
+
+def _anchors_by_html_parser(page: str, title: str, years: list[int]) -> list[str]:
+    """Matching hrefs of one page, read with the standard library's HTML parser."""
+    from html.parser import HTMLParser
+
+    found = []
+
+    class Anchors(HTMLParser):
+        def handle_starttag(self, tag, attrs):
+            if tag != "a":
+                return
+            a = {}
+            for k, v in attrs:
+                a.setdefault(k, v)
+            href, t = a.get("href"), a.get("title")
+            if (t == title and href is not None and href.endswith(".parquet")
+                    and any(str(y) in href for y in years)):
+                found.append(href)
+
+    parser = Anchors(convert_charrefs=True)
+    parser.feed(page)
+    parser.close()
+    return found
+
+
+def test_extract_links_matches_an_html_parser_on_listing_pages(spark, tables):
+    pages = spark.read.parquet(f"{tables}/listing_pages.parquet")
+    years = [2023, 2024, 2025, 2026]
+    got = {}
+    for r in links.extract_links(pages, links.YELLOW_TITLE, years).collect():
+        got.setdefault(r["page_id"], []).append((r["position"], r["href"]))
+    for r in pages.select("page_id", "html").collect():
+        want = _anchors_by_html_parser(r["html"], links.YELLOW_TITLE, years)
+        assert [h for _, h in sorted(got.get(r["page_id"], []))] == want, r["page_id"]

@@ -31,3 +31,10 @@ def test_no_python_evaluation_in_marts(spark, tables):
 def test_fact_needs_no_join(spark, tables):
     p = plan(trips.fact_trips(spark, tables))
     assert "Join" not in p and "Exchange" not in p
+
+
+def test_marts_never_gather_trips_into_one_partition(spark, tables):
+    for job in (trips.daily_summary, trips.zone_analysis, trips.monthly_analysis, trips.zone_pair_flows):
+        p = plan(job(spark, tables))
+        assert "SinglePartition" not in p
+        assert "HashAggregate" in p and "partial_" in p
