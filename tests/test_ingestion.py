@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from tripyard.operators import ledger as led
@@ -152,3 +153,19 @@ def test_extract_links_matches_an_html_parser_on_listing_pages(spark, tables):
     for r in pages.select("page_id", "html").collect():
         want = _anchors_by_html_parser(r["html"], links.YELLOW_TITLE, years)
         assert [h for _, h in sorted(got.get(r["page_id"], []))] == want, r["page_id"]
+
+
+def test_governance_kpis_edge_cases(spark):
+    as_of = dt.date(2026, 3, 1)
+    only_scraped = _ledger(spark, [("u", "a.parquet", 2025, 1, 0, "SCRAPED", T0)])
+    r = led.governance_kpis(only_scraped, as_of).first()
+    assert (r["load_success_rate"], r["latest_month"], r["freshness_days"], r["meets_targets"]) == (
+        None, None, None, False)
+    mixed = _ledger(spark, [("u", "a.parquet", 2026, 1, 5, "SUCCESS", T0),
+                            ("u", "b.parquet", 2026, None, 5, "SUCCESS", T0),
+                            ("u", "c.parquet", 2026, 2, 0, "FAILED_LOAD", T0)])
+    r = led.governance_kpis(mixed, as_of).first()
+    assert r["load_success_rate"] == pytest.approx(2 / 3)
+    assert (r["latest_month"], r["freshness_days"], r["meets_targets"]) == (dt.date(2026, 1, 1), 28, False)
+    fresh = _ledger(spark, [("u", "a.parquet", 2026, 1, 5, "SUCCESS", T0)])
+    assert led.governance_kpis(fresh, as_of).first()["meets_targets"] is True
