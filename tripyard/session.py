@@ -32,18 +32,22 @@ def build_session(app_name: str = "tripyard", master: str | None = None,
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the setting is absent (a laptop or a test) a fresh local folder is
-    made and registered, so later calls in the same session agree.
+    The setting is static, so it is only read.  When it is absent (a laptop
+    or a test) a fresh local folder is registered as the context's
+    checkpoint directory once, and later calls in the same application
+    return that folder.
     """
-    root = spark.conf.get(CHECKPOINT_KEY, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(CHECKPOINT_KEY, None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="tripyard-checkpoints-")
-        spark.conf.set(CHECKPOINT_KEY, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
-    return root.rstrip("/")
+    sc = spark.sparkContext
+    root = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    registered = sc.getCheckpointDir()
+    if registered:
+        return registered.rstrip("/")
+    sc.setCheckpointDir(tempfile.mkdtemp(prefix="tripyard-checkpoints-"))
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
