@@ -343,3 +343,27 @@ def late_arrival_report(valid_raw: DataFrame) -> DataFrame:
                  F.max(F.when(late, F.col("file_month"))).alias("latest_file_month"))
             .withColumn("late_share", F.col("late_trips") / F.col("trip_count"))
             .orderBy("pickup_month"))
+
+
+# Parts that make up a trip's total amount.
+TOTAL_PARTS = ["fare_amount", "extra", "mta_tax", "tip_amount", "tolls_amount", "improvement_surcharge",
+               "congestion_surcharge", "airport_fee", "cbd_congestion_fee"]
+
+
+def fare_consistency_audit(m: DataFrame) -> DataFrame:
+    """Per pickup month: clean trips whose total differs from the sum of its parts.
+
+    Missing parts count as zero; the comparison is exact on the decimals.
+    total_difference sums total minus parts over the month's trips.
+    """
+    parts = None
+    for c in TOTAL_PARTS:
+        term = F.coalesce(F.col(c), F.lit(0).cast(T.DecimalType(10, 2)))
+        parts = term if parts is None else parts + term
+    difference = F.col("total_amount") - parts
+    return (m.groupBy(month_start("pickup_date").alias("month"))
+            .agg(trip_count(),
+                 F.count_if(difference != 0).cast("long").alias("mismatched_trips"),
+                 F.sum(difference).cast(T.DecimalType(38, 2)).alias("total_difference"))
+            .withColumn("mismatch_share", F.col("mismatched_trips") / F.col("trip_count"))
+            .orderBy("month"))

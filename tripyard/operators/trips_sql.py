@@ -386,3 +386,17 @@ SELECT scope, s.table_name, DATE '2026-03-01' AS snapshot_date,
   CAST(DATE '2026-03-01' + CAST(days AS INTEGER) AS DATE) AS expires_on, rows_copied, false AS expired
 FROM s JOIN n USING (table_name)
 """
+
+# Clean trips whose total differs from the sum of its parts, per pickup month.
+FARE_CONSISTENCY_AUDIT_SQL = f"""
+WITH c AS ({CLEAN_TRIPS_SQL}),
+d AS (SELECT CAST(date_trunc('month', tpep_pickup_datetime) AS DATE) AS month,
+        total_amount - (coalesce(fare_amount, 0) + coalesce(extra, 0) + coalesce(mta_tax, 0)
+          + coalesce(tip_amount, 0) + coalesce(tolls_amount, 0) + coalesce(improvement_surcharge, 0)
+          + coalesce(congestion_surcharge, 0) + coalesce(airport_fee, 0) + coalesce(cbd_congestion_fee, 0)) AS diff
+      FROM c)
+SELECT month, count(*) AS trip_count, count(*) FILTER (WHERE diff <> 0) AS mismatched_trips,
+  CAST(sum(diff) AS DECIMAL(38,2)) AS total_difference,
+  CAST(count(*) FILTER (WHERE diff <> 0) AS DOUBLE) / count(*) AS mismatch_share
+FROM d GROUP BY 1 ORDER BY 1
+"""

@@ -175,3 +175,7 @@ def payment_mix_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.late_arrival_report(staging.valid_trips(read_raw_trips(spark, tables_dir)))
+
+
+def fare_consistency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return marts.fare_consistency_audit(_metrics(spark, tables_dir))
