@@ -23,7 +23,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.repeats import HOT_ANCHOR, anchor_batch, merged, pack, repeated_spans, runs
+from tripyard.llm.repeats import HOT_ANCHOR, anchor_batch, merged, pack, repeated_spans, runs, unpacker
 
 WINDOW_WORDS = 13
 ROUNDS = 2
@@ -141,8 +141,8 @@ def find_anchors(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield anchor_batch(anchors, ids[owner], pack(first, np.zeros_like(first), counts))
 
 
-def words_of_text(text: str) -> Callable[[int, int], bytes]:
-    words = text.encode().split()
+def words_of_text(data: bytes) -> Callable[[int, int], bytes]:
+    words = data.split()
     return lambda start, stop: b" ".join(words[start:stop])
 
 
@@ -173,12 +173,12 @@ def without_repeated_words(docs: DataFrame, hot: int = HOT_ANCHOR) -> DataFrame:
     @F.pandas_udf("n_words bigint, n_removed bigint, kept string")
     def apart(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, found in zip(texts, spans):
-            words, cuts = text.encode().split(), merged(found)
+        for data, found in zip(map(unpacker(), texts), spans):
+            words, cuts = data.split(), merged(found)
             edges = [0, *(edge for cut in cuts for edge in cut), len(words)]
             kept = [w for a, b in zip(edges[::2], edges[1::2]) for w in words[a:b]]
             rows.append((len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(rows, columns=["n_words", "n_removed", "kept"])
 
     found = repeated_spans(docs, WINDOW_WORDS, find_anchors, words_of_text, earlier_windows, hot)
-    return found.select("doc_id", apart("text", "spans").alias("found")).select("doc_id", "found.*")
+    return found.select("doc_id", apart("packed", "spans").alias("found")).select("doc_id", "found.*")

@@ -14,6 +14,7 @@ from collections.abc import Callable, Iterable, Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -53,7 +54,21 @@ def anchor_batch(anchors: np.ndarray, ids: np.ndarray, at: np.ndarray) -> pa.Rec
     return _batch(ANCHORS, anchors.view(np.int64), ids, at)
 
 
-def _surroundings(length: int, cutter: Callable[[str], Callable[[int, int], bytes]]) -> Callable:
+def _pack_texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Compress each text on its own, well below what the shuffle's block compression reaches."""
+    pack_text = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        texts = batch.column("text").fill_null("").cast(pa.large_binary())
+        packed = pa.array([pack_text(text) for text in texts.to_pylist()], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), packed], names=["doc_id", "packed"])
+
+
+def unpacker() -> Callable[[bytes], bytes]:
+    """Gives back the UTF-8 bytes of a packed text."""
+    return zstandard.ZstdDecompressor().decompress
+
+
+def _surroundings(length: int, cutter: Callable[[bytes], Callable[[int, int], bytes]]) -> Callable:
     """Cut out the text around each document's shared anchors.
 
     Anchors of very many occurrences give one row per window, keyed by the
@@ -61,14 +76,17 @@ def _surroundings(length: int, cutter: Callable[[str], Callable[[int, int], byte
     never all surroundings of a frequent passage.
     """
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unpack_text = unpacker()
         for batch in batches:
             found = batch.column("found")
-            ends = np.cumsum(found.value_lengths().to_numpy(zero_copy_only=False))
+            ends = np.cumsum(found.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
             anchors, ats, hots = (c.to_numpy(zero_copy_only=False) for c in found.flatten().flatten())
             firsts, _, counts = unpack(ats)
             rows, begin = [], 0
-            for doc_id, text, end in zip(batch.column("doc_id").to_pylist(), batch.column("text").to_pylist(), ends):
-                text_of = cutter(text)
+            for doc_id, packed, end in zip(batch.column("doc_id").to_pylist(), batch.column("packed").to_pylist(), ends):
+                if end == begin:
+                    continue
+                text_of = cutter(unpack_text(packed))
                 for i in range(begin, end):
                     first, count = int(firsts[i]), int(counts[i])
                     if not hots[i]:
@@ -121,19 +139,20 @@ def _covered(length: int, earlier: Callable) -> Callable:
 
 def repeated_spans(docs: DataFrame, length: int, find_anchors: Callable, cutter: Callable, earlier: Callable,
                    hot: int = HOT_ANCHOR) -> DataFrame:
-    """``(doc_id, text, spans)``: for each document the spans covered by windows that occur earlier.
+    """``(doc_id, packed, spans)``: for each document the spans covered by windows that occur earlier.
 
-    ``find_anchors`` maps Arrow batches of ``doc_id`` and ``text`` to anchors.
+    ``packed`` is the compressed text, for ``unpacker``.  ``find_anchors`` maps Arrow batches of ``doc_id`` and ``text`` to anchors.
     ``cutter(text)(start, stop)`` gives the text of a stretch of window units.
     ``earlier`` tells for each row the first and last of its windows that occur
     earlier and how many do.  Null texts are empty; a document without an id is
     compared with nothing.
     """
-    by_id = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartition("doc_id")
+    by_id = docs.select("doc_id", "text").mapInArrow(_pack_texts, "doc_id bigint, packed binary").repartition("doc_id")
     shared = (docs.select("doc_id", "text").where("doc_id is not null").mapInArrow(find_anchors, ANCHORS)
               .withColumn("n", F.count("*").over(Window.partitionBy("anchor"))).where("n > 1")
               .groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "at", (F.col("n") > hot).alias("hot"))).alias("found")))
-    covered = (by_id.join(shared, "doc_id").select("doc_id", "text", "found")
+    # Both joins are left joins of the same side, so its one shuffle serves both.
+    covered = (by_id.join(shared, "doc_id", "left").select("doc_id", "packed", "found")
                .mapInArrow(_surroundings(length, cutter), SURROUNDINGS)
                .repartition("anchor").sortWithinPartitions("anchor", "doc_id", "at")
                .mapInArrow(_covered(length, earlier), "doc_id bigint, start bigint, stop bigint"))

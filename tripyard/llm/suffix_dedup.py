@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripyard.llm.repeats import HOT_ANCHOR, anchor_batch, merged, pack, repeated_spans, runs
+from tripyard.llm.repeats import HOT_ANCHOR, anchor_batch, merged, pack, repeated_spans, runs, unpacker
 
 MATCH_BYTES = 100
 GRAM_BYTES = 32
@@ -173,8 +173,7 @@ def earlier_strings(anchors, ids, first, before, count, around):
     return low, high, found
 
 
-def bytes_of(text: str) -> Callable[[int, int], bytes]:
-    data = text.encode()
+def bytes_of(data: bytes) -> Callable[[int, int], bytes]:
     return lambda start, stop: data[start:stop]
 
 
@@ -186,16 +185,15 @@ def without_repeated_strings(docs: DataFrame, hot: int = HOT_ANCHOR) -> DataFram
     removed runs and ``kept`` the remaining bytes.  Null counts as empty; rows that
     repeat a ``doc_id`` with its text get the same result each.
     """
-    @F.pandas_udf("spans array<struct<start: bigint, stop: bigint>>, kept binary")
+    @F.pandas_udf("n_bytes bigint, spans array<struct<start: bigint, stop: bigint>>, kept binary")
     def apart(texts: pd.Series, spans: pd.Series) -> pd.DataFrame:
         rows = []
-        for text, found in zip(texts, spans):
-            data, cuts = text.encode(), merged(found)
+        for data, found in zip(map(unpacker(), texts), spans):
+            cuts = merged(found)
             edges = [0, *(edge for cut in cuts for edge in cut), len(data)]
-            rows.append(([{"start": a, "stop": b} for a, b in cuts],
+            rows.append((len(data), [{"start": a, "stop": b} for a, b in cuts],
                          b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))))
-        return pd.DataFrame(rows, columns=["spans", "kept"])
+        return pd.DataFrame(rows, columns=["n_bytes", "spans", "kept"])
 
     found = repeated_spans(docs, MATCH_BYTES, find_anchors, bytes_of, earlier_strings, hot)
-    return (found.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), apart("text", "spans").alias("found"))
-            .select("doc_id", "n_bytes", "found.spans", "found.kept"))
+    return found.select("doc_id", apart("packed", "spans").alias("found")).select("doc_id", "found.*")
