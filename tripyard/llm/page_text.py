@@ -185,15 +185,12 @@ def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, min_pages: i
     A page is counted once however often it was fetched.  Pages without a host
     have no site and no template.
     """
-    address = F.regexp_replace("url", "[?#].*$", "")
-    seen = (pages.select(host_of(F.col("url")).alias("host"), F.xxhash64(address).alias("page"),
-                         subtrees_of("html").alias("subtrees")).where("host != ''"))
-    counted = (seen.select("host", "page", F.explode(F.array_append("subtrees", F.lit(None).cast("long"))).alias("subtree"))
-               .distinct().groupBy("host", "subtree").agg(F.count("*").alias("n_pages")))
-    # The null subtree stands for the page itself, so its count is the host's number of pages.
-    hosts = counted.where("subtree is null").select("host", F.col("n_pages").alias("of_pages"))
-    return (counted.where("subtree is not null").where(F.col("n_pages") >= min_pages).join(hosts, "host")
-            .where(F.col("n_pages") >= share * F.col("of_pages"))
+    addresses = pages.select("html", host_of(F.col("url")).alias("host"),
+                             F.xxhash64(F.regexp_replace("url", "[?#].*$", "")).alias("page")).where("host != ''")
+    of_pages = addresses.groupBy("host").agg(F.count_distinct("page").alias("of_pages"))
+    recurring = (addresses.select("host", "page", F.explode(subtrees_of("html")).alias("subtree")).distinct()
+                 .groupBy("host", "subtree").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= min_pages))
+    return (recurring.join(of_pages, "host").where(F.col("n_pages") >= share * F.col("of_pages"))
             .groupBy("host").agg(F.collect_set("subtree").alias("template")))
 
 
