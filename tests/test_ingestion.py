@@ -169,3 +169,17 @@ def test_governance_kpis_edge_cases(spark):
     assert (r["latest_month"], r["freshness_days"], r["meets_targets"]) == (dt.date(2026, 1, 1), 28, False)
     fresh = _ledger(spark, [("u", "a.parquet", 2026, 1, 5, "SUCCESS", T0)])
     assert led.governance_kpis(fresh, as_of).first()["meets_targets"] is True
+
+
+def test_odd_anchors_match_an_html_parser(spark):
+    title = links.YELLOW_TITLE
+    tags = [f'<a title="{title}"href="a&#95;2024&#x20;&eacute;.parquet">', f"<A HREF=b2024.parquet TITLE='{title}'>",
+            f"""<img alt='<a title="{title}" href="no2024.parquet">'>""", f"""<a data-x='title="{title}"' href="no2024.parquet">""",
+            f'<a title="{title}" href="c2024&nosuch;&amp;.parquet" title="other">', "<a " + "x" * 200_000 + ">",
+            f'<a\ntitle = "{title}"\nhref = "d2024.parquet"/>']
+    rows = [(i, "u", tag + "text</a>") for i, tag in enumerate(tags)]
+    found = links.extract_links(spark.createDataFrame(rows, "page_id long, url string, html string"), title, [2024])
+    got = {i: [] for i, _, _ in rows}
+    for r in found.orderBy("page_id", "position").collect():
+        got[r["page_id"]].append(r["href"])
+    assert got == {i: _anchors_by_html_parser(html, title, [2024]) for i, _, html in rows}

@@ -16,3 +16,18 @@ def test_scratch_paths_are_fresh_and_under_the_root(spark):
     root = session.checkpoint_root(spark)
     a, b = session.scratch_path(spark, "x"), session.scratch_path(spark, "x")
     assert a != b and a.startswith(root + "/tripyard/x-")
+
+
+def test_cluster_without_a_shared_folder_is_refused():
+    import pytest
+
+    class Context:
+        """Stands in for a cluster's session: a remote master and no settings."""
+        master = "spark://host:7077"
+        sparkContext = conf = property(lambda self: self)
+        getConf = lambda self: self
+        get = lambda self, key, default=None: default
+        getCheckpointDir = lambda self: None
+
+    with pytest.raises(ValueError, match=session.CHECKPOINT_KEY):
+        session.checkpoint_root(Context())

@@ -163,3 +163,54 @@ def test_ingest_stream_loads_drifting_types_and_survives_a_bad_file(spark, scrat
     assert counts == {"d0.parquet": 6, "d1.parquet": 4}
     ledger = {r["file_name"]: r["load_status"] for r in spark.read.parquet(args["ledger_path"]).collect()}
     assert ledger == {"d0.parquet": "SUCCESS", "d1.parquet": "SUCCESS", "d2.parquet": "FAILED_LOAD"}
+
+
+def test_bad_values_fail_alone_and_timestamps_and_new_columns_load(spark, scratch):
+    landing, raw, ranges = (os.path.join(scratch, d) for d in ("landing", "raw", "ranges"))
+    base = _source_rows(spark, 20)
+    _land(spark, base, landing, "good.parquet")
+    # Files deliberately spoiled for the test: text in a number column, and a damaged data page under an intact footer.
+    _land(spark, base.withColumn("fare_amount", F.lit("n/a")), landing, "text.parquet")
+    _land(spark, base, landing, "page.parquet")
+    with open(os.path.join(landing, "page.parquet"), "r+b") as fh:
+        fh.seek(4)
+        fh.write(b"\xff" * 200)
+    moment = "2024-03-10 02:30:00.250000"  # a wall-clock time that New York skips
+    for kind in ("timestamp_ntz", "timestamp"):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+        _land(spark, base.limit(1).withColumn("tpep_pickup_datetime", F.lit(moment).cast(kind)).withColumn("New_Fee", F.lit(1.5)),
+              landing, f"{kind}.parquet")
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    names = [f"{n}.parquet" for n in ("good", "text", "page", "timestamp_ntz", "timestamp")]
+    out = {r["file_name"]: r["load_status"] for r in load_landed_files(spark, landing, names, raw, ranges).collect()}
+    assert out == {n: "FAILED_LOAD" if n in names[1:3] else "SUCCESS" for n in names}
+    table = spark.read.option("mergeSchema", True).parquet(raw)
+    rows = table.filter("new_fee = 1.5").select("tpep_pickup_datetime").collect()
+    assert [r[0] for r in rows] == [1710037800250000] * 2 and table.count() == 22
+
+    _land(spark, base.limit(0), landing + "_again", "good.parquet")
+    os.replace(os.path.join(landing + "_again", "good.parquet"), os.path.join(landing, "good.parquet"))
+    load_landed_files(spark, landing, ["good.parquet"], raw, ranges)
+    assert spark.read.schema(RAW_TRIPS).parquet(raw).filter("filename = 'good.parquet'").count() == 0
+
+
+def test_caught_up_stream_archives_every_loaded_file(spark, scratch):
+    landing = os.path.join(scratch, "landing")
+    for i in range(3):
+        _land(spark, _source_rows(spark, 5, i * 100), landing, f"m{i}.parquet")
+    args = dict(raw_path=os.path.join(scratch, "raw"), ranges_path=os.path.join(scratch, "ranges"),
+                ledger_path=os.path.join(scratch, "ledger"), checkpoint=os.path.join(scratch, "ck"),
+                archive_dir=os.path.join(scratch, "archive"))
+    for _ in range(2):
+        file_ingest.ingest_new_files(spark, landing, max_files_per_trigger=2, **args)
+        assert [f for f in os.listdir(landing) if f.endswith(".parquet") and not f.startswith(".")] == []
+        assert {r["rows_loaded"] for r in spark.read.parquet(args["ledger_path"]).collect()} == {5}
+
+
+def test_trip_stream_reads_its_table_alone(spark, scratch):
+    from tripyard.streaming.trips import streaming_clean_trips
+    rows = spark.createDataFrame([], RAW_TRIPS)
+    rows.write.parquet(os.path.join(scratch, "trip_records.parquet"))
+    spark.createDataFrame([tuple(None for _ in RAW_TRIPS.fields)], RAW_TRIPS).write.parquet(
+        os.path.join(scratch, "trip_records_backup.parquet"))
+    assert streaming_clean_trips(spark, scratch).count() == 0

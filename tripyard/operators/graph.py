@@ -64,8 +64,8 @@ def weighted_pagerank(spark: SparkSession, edges: DataFrame, nodes: DataFrame, d
         delta = (ranks.join(before.withColumnRenamed("rank", "old"), "node")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
         if delta < tol:
-            break
-    return ranks
+            return ranks
+    raise RuntimeError(f"ranks still change by {delta} after {max_blocks * block} steps")
 
 
 def zone_flow_rank(spark: SparkSession, m: DataFrame) -> DataFrame:

@@ -3,8 +3,8 @@
 Pages are raw HTML and need not be well-formed XML (Spark's ``xpath``
 rejects a bare ``<br>``), so anchors are found with regular expressions on
 the JVM: comments, script and style elements are blanked first, every
-opening ``<a`` tag is extracted, its title and href are read in either
-quote style and any attribute order, and entities are decoded.  Filtering
+opening tag is extracted, the attributes of ``<a`` tags are read from left to
+right in either quote style, and character references are decoded.  Filtering
 and numbering happen inside each page's array, so a page never leaves its
 task and no shuffle is needed.
 """
@@ -12,6 +12,7 @@ task and no shuffle is needed.
 from __future__ import annotations
 
 import datetime as _dt
+from html.entities import name2codepoint
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,26 +21,36 @@ YELLOW_TITLE = "Yellow Taxi Trip Records"
 FIRST_YEAR = 2009
 
 _HIDDEN = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:</style\s*>|$)"
-_OPEN_A = r"""(?i)<a(?=[\s>/])(?:[^>"']|"[^"]*"|'[^']*')*>"""
+# Possessive groups: a tag is read once from left to right, however long it is.
+_TAG = r"""<[A-Za-z][^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>"""
+_ATTRIBUTE = r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?+"""
+_ENTITY = r"&(#[0-9]{1,7}+;?|#[xX][0-9a-fA-F]{1,6}+;?|[A-Za-z][A-Za-z0-9]*+;)"
 
 
-def _attr_pattern(name: str) -> str:
-    return rf"""(?is)\s{name}\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))"""
+def _attr(tag: Column, name: str) -> Column:
+    """The value of a tag's first attribute of this name, decoded; null without one."""
+    parts = [F.regexp_extract_all(F.substr(tag, F.lit(3)), F.lit(_ATTRIBUTE), F.lit(i)) for i in (1, 2, 3, 4)]
+    at = F.array_position(F.transform(parts[0], F.lower), name).cast("int")
+    return F.when(at > 0, decode_entities(F.concat(*(F.get(p, at - 1) for p in parts[1:]))))
 
 
-def _attr(tag: Column, name: str) -> Column:
-    pattern = _attr_pattern(name)
-    value = F.concat(*[F.regexp_extract(tag, pattern, i) for i in (1, 2, 3)])
-    present = F.regexp_extract(tag, rf"(?is)\s({name})\s*=", 1) != ""
-    return F.when(present, decode_entities(value))
+def _character(entity: Column) -> Column:
+    """The character that a reference (without its ampersand) stands for; unknown names stay as written."""
+    names = F.create_map(*(F.lit(x) for name, code in sorted(name2codepoint.items()) for x in (name, chr(code))),
+                         F.lit("apos"), F.lit("'"))
+    body = F.rtrim(entity, F.lit(";"))
+    is_hex = F.lower(body).startswith("#x")
+    code = F.when(is_hex, F.conv(F.substr(body, F.lit(3)), 16, 16)).otherwise(F.conv(F.substr(body, F.lit(2)), 10, 16))
+    return (F.when(body.startswith("#"), F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"))
+            .otherwise(F.coalesce(F.try_element_at(names, body), F.concat(F.lit("&"), entity))))
 
 
 def decode_entities(s: Column) -> Column:
-    """Decode the character entities that occur in attribute values; &amp; last."""
-    for entity, char in [("&quot;", '"'), ("&#34;", '"'), ("&apos;", "'"), ("&#39;", "'"), ("&#x27;", "'"),
-                         ("&lt;", "<"), ("&gt;", ">"), ("&#47;", "/"), ("&#x2F;", "/"), ("&amp;", "&")]:
-        s = F.replace(s, F.lit(entity), F.lit(char))
-    return s
+    """Decode decimal, hexadecimal and named character references."""
+    between = F.split(s, _ENTITY, -1)
+    decoded = F.transform(F.regexp_extract_all(s, F.lit(_ENTITY), F.lit(1)), _character)
+    joined = F.array_join(F.zip_with(between, decoded, lambda text, c: F.concat(text, F.coalesce(c, F.lit("")))), "")
+    return F.when(s.contains("&"), joined).otherwise(s)
 
 
 def wanted_years(start_year, as_of: _dt.date) -> list[int]:
@@ -67,7 +78,8 @@ def extract_links(pages: DataFrame, title: str = YELLOW_TITLE, years: list[int]
     """
     years = years or []
     visible = F.regexp_replace(F.col("html"), _HIDDEN, " ")
-    tags = F.regexp_extract_all(visible, F.lit(_OPEN_A), 0)
+    # Every opening tag is read, so an anchor written inside another tag's value is none.
+    tags = F.filter(F.regexp_extract_all(visible, F.lit(_TAG), F.lit(0)), lambda t: t.rlike(r"^<[aA][\s>/]"))
     anchors = F.transform(tags, lambda t: F.struct(_attr(t, "title").alias("title"), _attr(t, "href").alias("href")))
 
     def matches(a: Column) -> Column:

@@ -49,7 +49,8 @@ def monthly_refresh(spark: SparkSession, pages: DataFrame, ledger: DataFrame, la
     materialize(spark, raw.select(*RAW_COLUMNS), raw_path, ["filename"])
     floor = spark.read.schema(RAW_TRIPS).parquet(raw_path).agg(F.max("trip_id")).first()[0] or 0
     outcomes = loading.load_pending_files(spark, landed, landing_dir, raw_path, f"{warehouse}/id_ranges",
-                                          f"{warehouse}/ledger_loaded", id_floor=floor)
+                                          f"{warehouse}/ledger_loaded", id_floor=floor,
+                                          archive_dir=f"{warehouse}/loaded_files")
     ok = outcomes.filter(F.col("load_status") == "SUCCESS").count()
     report.append(("load", "raw_trips", outcomes.agg(F.sum("rows_loaded")).first()[0] or 0,
                    f"{ok} of {outcomes.count()} pending files loaded"))

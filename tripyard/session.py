@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -35,7 +36,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     The setting is static, so it is only read.  When it is absent (a laptop
     or a test) a fresh local folder is registered as the context's
     checkpoint directory once, and later calls in the same application
-    return that folder.
+    return that folder.  On a cluster its absence is an error, as executors
+    do not share a local folder.
     """
     sc = spark.sparkContext
     root = sc.getConf().get(CHECKPOINT_KEY, None) or spark.conf.get(CHECKPOINT_KEY, None)
@@ -46,6 +48,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     registered = sc.getCheckpointDir()
     if registered:
         return registered.rstrip("/")
+    if not re.fullmatch(r"local(\[[^,]*(,[^,]*)?\])?", sc.master):
+        raise ValueError(f"set {CHECKPOINT_KEY} to a folder that all executors share")
     sc.setCheckpointDir(tempfile.mkdtemp(prefix="tripyard-checkpoints-"))
     return sc.getCheckpointDir().rstrip("/")
 

@@ -17,10 +17,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.plans.raw_load import load_landed_files
-from tripyard.schemas import RAW_TRIPS
+from tripyard.plans.raw_load import archive_files, load_landed_files
+from tripyard.schemas import RAW_TRIPS, SUCCESS
 from tripyard.session import scratch_path
 from tripyard.sinks.tables import read_or_empty, replace_table
+from tripyard.sources.landing import list_landed_files
 
 # The binary-file source's fixed columns; only ``path`` is selected.
 BINARY_FILE = T.StructType([
@@ -59,12 +60,11 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, raw_path: str, range
                      archive_dir: str | None = None, max_files_per_trigger: int | None = None) -> None:
     """Run the ingest stream until every landed file is loaded, then stop.
 
-    With ``archive_dir`` the source moves each processed file there (Spark's
-    ``cleanSource=archive``); otherwise landed files are left in place.
+    With ``archive_dir`` every file the stream's ledger lists as loaded is moved
+    there once the stream has caught up, files of an interrupted run included;
+    otherwise landed files are left in place.
     """
     reader = spark.readStream.format("binaryFile").schema(BINARY_FILE)
-    if archive_dir:
-        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     arrivals = reader.load(landing_dir).select("path")
@@ -72,6 +72,10 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, raw_path: str, range
              .foreachBatch(_load_batch(spark, landing_dir, raw_path, ranges_path, ledger_path, id_floor))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
+    if archive_dir:
+        loaded = read_or_empty(spark, ledger_path, STREAM_LEDGER).filter(F.col("load_status") == SUCCESS)
+        here = list_landed_files(spark, landing_dir).join(loaded, "file_name", "left_semi")
+        archive_files(spark, [r["path"] for r in here.select("path").collect()], archive_dir)
 
 
 def loaded_rows_per_file(spark: SparkSession, raw_path: str) -> DataFrame:

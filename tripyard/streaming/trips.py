@@ -47,7 +47,7 @@ def clean_trips_stream(spark: SparkSession, source: str, table_path: str, checkp
 
 
 def read_stream_table(spark: SparkSession, table_path: str) -> DataFrame:
-    return spark.read.parquet(table_path).select(*CLEAN_COLUMNS)
+    return read_or_empty(spark, table_path, CLEAN_TRIPS).select(*CLEAN_COLUMNS)
 
 
 def daily_summary_stream(spark: SparkSession, source: str, result_path: str, checkpoint: str,
@@ -74,8 +74,12 @@ def daily_summary_stream(spark: SparkSession, source: str, result_path: str, che
 
 
 def trip_source(tables_dir: str) -> str:
-    """The raw trip files of a table folder, as a file-stream path."""
-    return f"{tables_dir.rstrip('/')}/trip_records*.parquet"
+    """The raw trip table of a folder, as a file-stream path.
+
+    A stream takes a single file only through a pattern; this one matches
+    the table's own name and no other.
+    """
+    return f"{tables_dir.rstrip('/')}/trip_records.parque[t]"
 
 
 def streaming_clean_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
