@@ -20,7 +20,13 @@ from tripyard.operators.lookups import broadcast_if_small
 from tripyard.session import scratch_path
 
 BROADCAST_DIGESTS = 200_000  # rows of under 200 bytes each
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Keyed state in RocksDB.  Checkpoints hold what changed, and files take only the space they fill.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -51,7 +57,8 @@ def update_index(spark: SparkSession, arrivals: str, checkpoint: str, index: str
     """Run the stream over arrivals it has not seen and publish the whole keyed state to ``index``."""
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    for key, value in STATE_STORE.items():
+        session.conf.set(key, value)
     stream = session.readStream.schema(session.read.parquet(arrivals).schema).parquet(arrivals)
 
     def publish(state: DataFrame, batch_id: int) -> None:
