@@ -8,7 +8,7 @@ symbols inside.
 
 Every symbol keeps the stretch of words that decided its existence.  A window of
 words that contains this stretch has the symbol wherever the window occurs.  Each
-window takes the symbol with the smallest name among those as its anchor; anchors
+window takes the best-ranked symbol among those as its anchor; anchors
 shared by documents reveal the repeats, and the windows' words verify them.
 """
 
@@ -87,7 +87,9 @@ def window_anchors(names: np.ndarray, wall: np.ndarray) -> tuple[np.ndarray, np.
     fits = high - low <= WINDOW_WORDS
     symbols, low, high = symbols[fits], low[fits], high[fits]
     symbols = _mixed(symbols + words_hash(low, high))
-    ranked = symbols & ~_PLACE | np.arange(len(symbols), dtype=np.uint64)
+    # More windows contain a short stretch, so its symbol ranks higher: fewer anchors cover all windows.
+    favour = np.where(high - low <= WINDOW_WORDS // 2, 2, 0).astype(np.uint64)
+    ranked = symbols >> favour & ~_PLACE | np.arange(len(symbols), dtype=np.uint64)
     best = np.full(len(names), _NONE)
     for length in range(1, WINDOW_WORDS + 1):  # the best symbol within each stretch of this length
         if length > 1:
