@@ -111,46 +111,48 @@ def merge_pairs(piece: bytes, rank_of) -> list[int]:
     return ids
 
 
-class Remembered(dict):
-    """Values computed when first asked for, forgotten all at once when they are too many."""
-
-    def __init__(self, compute):
-        super().__init__()
-        self.compute = compute
-
-    def __missing__(self, piece):
-        value = self.compute(piece)
-        if len(self) >= REMEMBERED_PIECES:
-            self.clear()
-        if len(piece) <= 64:
-            self[piece] = value
-        return value
-
-
 class Codec:
     """Encodes and decodes single texts with one vocabulary."""
 
     def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
         self.tokens = tokens
         self.split = regex.compile(pattern).findall
-        self.packed = Remembered(self._pack)
-        self.ranks = Remembered(self._rank)
+        self.packed: dict[str, bytes] = {}
+        self.ranks: dict[bytes, int | None] = {}
 
     @cached_property
     def hash(self) -> VocabularyHash:
         return VocabularyHash(self.tokens)
 
-    def _rank(self, part: bytes) -> int | None:
-        return self.hash.rank(part)
+    def rank(self, part: bytes) -> int | None:
+        """``VocabularyHash.rank`` for parts of pre-tokens, which come again and again."""
+        rank = self.ranks.get(part, -1)
+        if rank == -1:
+            if len(self.ranks) >= REMEMBERED_PIECES:
+                self.ranks.clear()
+            rank = self.hash.rank(part)
+            if len(part) <= 64:
+                self.ranks[part] = rank
+        return rank
 
     def _pack(self, piece: str) -> bytes:
         raw = piece.encode()
         rank = self.hash.rank(raw)
-        ids = merge_pairs(raw, self.ranks.__getitem__) if rank is None else [rank]
+        ids = merge_pairs(raw, self.rank) if rank is None else [rank]
         return np.array(ids, "<u4").tobytes()
 
     def encode(self, text: str | None) -> bytes:
-        return b"".join(map(self.packed.__getitem__, self.split(text or "")))
+        packed, out = self.packed, []
+        for piece in self.split(text or ""):
+            ids = packed.get(piece)
+            if ids is None:
+                ids = self._pack(piece)
+                if len(packed) >= REMEMBERED_PIECES:
+                    packed.clear()
+                if len(piece) <= 64:
+                    packed[piece] = ids
+            out.append(ids)
+        return b"".join(out)
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
