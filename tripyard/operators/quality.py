@@ -9,7 +9,6 @@ foreign keys need a grouping or a join and are evaluated on their own.
 
 from __future__ import annotations
 
-import datetime as _dt
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -250,7 +249,3 @@ def quality_report(table_name: str, df: DataFrame, rules: list) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
-
-
-def floor_timestamp(floor: str = DATETIME_FLOOR) -> _dt.datetime:
-    return _dt.datetime.fromisoformat(floor)
