@@ -56,8 +56,10 @@ def test_snapshots_copy_rows_and_list_expiry(spark, tables, scratch):
     assert rows[("full", "file_ledger")]["rows_copied"] == ledger.count()
     copy = spark.read.parquet(os.path.join(scratch, "zone_seed", "snapshot_date=2026-03-01"))
     assert copy.exceptAll(zones).count() == 0 and zones.exceptAll(copy).count() == 0
-    expired = builds.expired_snapshots(manifest, dt.date(2026, 6, 1)).collect()
-    assert {(r["scope"], r["table_name"]) for r in expired} == {("final", "zone_seed")}
+    # After 90 days the longer scope still needs the copy that both share.
+    assert builds.expired_snapshots(manifest, dt.date(2026, 6, 1)).count() == 0
+    expired = builds.expired_snapshots(manifest, dt.date(2026, 9, 1)).collect()
+    assert {(r["scope"], r["table_name"]) for r in expired} == set(rows)
 
 
 def test_zone_csv_reader_keeps_text_values(spark, scratch):

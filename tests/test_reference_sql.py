@@ -40,6 +40,8 @@ CASES = [
     (trips.payment_mix_by_borough, trips_sql.PAYMENT_MIX_BY_BOROUGH_SQL),
     (trips.late_arrival_report, trips_sql.LATE_ARRIVAL_REPORT_SQL),
     (trips.fare_consistency_audit, trips_sql.FARE_CONSISTENCY_AUDIT_SQL),
+    (trips.zone_daily_demand, trips_sql.ZONE_DAILY_DEMAND_SQL),
+    (trips.zone_speed_outliers, trips_sql.ZONE_SPEED_OUTLIERS_SQL),
     (checks.check_raw_not_null, quality_sql.CHECK_RAW_NOT_NULL_SQL),
     (checks.check_trip_id_unique, quality_sql.CHECK_TRIP_ID_UNIQUE_SQL),
     (checks.check_zone_accepted_values, quality_sql.CHECK_ZONE_ACCEPTED_VALUES_SQL),

@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 from tripyard.functions.numeric import exact_mean, revenue_sum
 from tripyard.functions.timestamps import month_start, week_start
 from tripyard.operators.lookups import broadcast_if_small
+from tripyard.operators.metrics import METRIC_COLUMNS
 
 WEEKEND_DAY_NUMBERS = (1, 7)  # Sunday and Saturday in 1 = Sunday … 7 = Saturday
 
@@ -270,6 +271,10 @@ PUBLISHED_MARTS: dict[str, Callable[[DataFrame, DataFrame], DataFrame]] = {
     "revenue_analysis": revenue_analysis,
 }
 
+# Columns of the trip metrics that the published marts read.
+MART_INPUTS = ["tpep_pickup_datetime", "pulocationid", "dolocationid", "passenger_count", "trip_distance", "fare_amount",
+               "tip_amount", "total_amount", *METRIC_COLUMNS]
+
 
 def mart_reconciliation(clean: DataFrame, marts: dict[str, DataFrame]) -> DataFrame:
     """Check that each mart accounts for exactly the clean trips and revenue.

@@ -9,7 +9,7 @@ can never multiply fact rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripyard.functions.timestamps import date_key, time_key
@@ -60,16 +60,22 @@ def dim_time(clean: DataFrame) -> DataFrame:
     )
 
 
-def fact_trips(clean: DataFrame) -> DataFrame:
-    """One row per clean trip with date, time and zone keys and its measures."""
-    return clean.select(
-        "trip_id",
+def fact_keys() -> list[Column]:
+    """The fact's six dimension keys, computed from a clean trip's times and zones."""
+    return [
         date_key(PICKUP).alias("pickup_date_key"),
         time_key(PICKUP).alias("pickup_time_key"),
         date_key(DROPOFF).alias("dropoff_date_key"),
         time_key(DROPOFF).alias("dropoff_time_key"),
         F.col("pulocationid").alias("pickup_location_id"),
         F.col("dolocationid").alias("dropoff_location_id"),
+    ]
+
+
+def fact_trips(clean: DataFrame) -> DataFrame:
+    """One row per clean trip with date, time and zone keys and its measures."""
+    return clean.select(
+        "trip_id", *fact_keys(),
         "trip_distance", "fare_amount", "tip_amount", "total_amount", "passenger_count",
     )
 

@@ -400,3 +400,30 @@ SELECT month, count(*) AS trip_count, count(*) FILTER (WHERE diff <> 0) AS misma
   CAST(count(*) FILTER (WHERE diff <> 0) AS DOUBLE) / count(*) AS mismatch_share
 FROM d GROUP BY 1 ORDER BY 1
 """
+
+# Pickups and dropoffs per zone and day over the months that the files name.
+ZONE_DAILY_DEMAND_SQL = f"""
+WITH c AS ({CLEAN_TRIPS_SQL}),
+f AS (SELECT min(regexp_extract(filename, '\\d{{4}}-\\d{{2}}') || '-01') AS a,
+             max(regexp_extract(filename, '\\d{{4}}-\\d{{2}}') || '-01') AS b FROM trip_records),
+days AS (SELECT CAST(unnest(generate_series(CAST(a AS TIMESTAMP), last_day(CAST(b AS DATE)), INTERVAL 1 DAY)) AS DATE)
+         AS day FROM f),
+p AS (SELECT pulocationid AS z, CAST(tpep_pickup_datetime AS DATE) AS day, count(*) AS n FROM c GROUP BY ALL),
+d AS (SELECT dolocationid AS z, CAST(tpep_dropoff_datetime AS DATE) AS day, count(*) AS n FROM c GROUP BY ALL),
+g AS (SELECT CAST(locationid AS BIGINT) AS location_id, days.day, coalesce(p.n, 0) AS pickups, coalesce(d.n, 0) AS dropoffs
+      FROM zone_lookup CROSS JOIN days LEFT JOIN p ON p.z = locationid AND p.day = days.day
+      LEFT JOIN d ON d.z = locationid AND d.day = days.day)
+SELECT g.location_id, g.day, g.pickups, g.dropoffs, w.pickups,
+  CASE WHEN g.day - 28 >= (SELECT min(day) FROM days)
+       THEN avg(g.pickups) OVER (PARTITION BY g.location_id ORDER BY g.day ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) END
+FROM g LEFT JOIN g w ON w.location_id = g.location_id AND w.day = g.day - 7
+"""
+
+# Trips over three times as fast as the median of their zone pair.
+ZONE_SPEED_OUTLIERS_SQL = _METRICS_CTE + f"""
+, t AS (SELECT pulocationid, dolocationid, median(CAST(speed_c AS DOUBLE)) AS typical_c
+        FROM m WHERE speed_c IS NOT NULL GROUP BY ALL)
+SELECT trip_id, pulocationid, dolocationid, {_as_decimal('dist_c', 2, 10)}, dur, {_as_decimal('speed_c', 2, 10)},
+  CAST(typical_c / 100 AS DECIMAL(11,3))
+FROM m JOIN t USING (pulocationid, dolocationid) WHERE speed_c > 3 * typical_c
+"""

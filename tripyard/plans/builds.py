@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -141,6 +141,7 @@ def snapshot_tables(spark: SparkSession, tables: dict[str, DataFrame], as_of: _d
 
 
 def expired_snapshots(manifest: DataFrame, today: _dt.date) -> DataFrame:
-    """Manifest rows whose copy has passed its expiry date."""
-    return manifest.withColumn("expired", F.col("expires_on") < F.lit(today)).filter("expired")
+    """Manifest rows whose copy no scope keeps any longer: scopes share it, so the latest expiry counts."""
+    copy = Window.partitionBy("table_name", "snapshot_date")
+    return manifest.withColumn("expired", F.max("expires_on").over(copy) < F.lit(today)).filter("expired")
 

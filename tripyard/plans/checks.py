@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,9 +55,14 @@ def check_zone_row_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def check_fact_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Fact keys with no dimension row, per key column, in one pass; nulls pass."""
-    clean = _clean(spark, tables_dir)
-    fact = star.fact_trips(clean)
+    """Fact keys with no dimension row, per key column, in one pass; nulls pass.
+
+    Times and zones of the clean trips are stored once; the fact's keys and
+    both calendar dimensions come from them.
+    """
+    clean = _clean(spark, tables_dir).select(star.PICKUP, star.DROPOFF, "pulocationid", "dolocationid")
+    clean = materialize(spark, clean, scratch_path(spark, "trip_keys"))
+    fact = clean.select(*star.fact_keys())
     dates, times = star.dim_date(clean), star.dim_time(clean)
     locations = lookups.dim_locations(read_zones(spark, tables_dir))
     return q.check_foreign_keys(fact, [
@@ -97,22 +105,12 @@ def quality_report_staging(spark: SparkSession, tables_dir: str) -> DataFrame:
     return materialize(spark, report, scratch_path(spark, "quality_report_staging"))
 
 
-def run_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All declared tests over the twenty built relations, one row per check.
+def warehouse_report(raw: DataFrame, zones: DataFrame, clean: DataFrame, m: DataFrame, dates: DataFrame,
+                   times: DataFrame, locations: DataFrame, fact: DataFrame, built: dict[str, DataFrame]) -> DataFrame:
+    """The declared tests over the twenty relations of a warehouse, ``built`` being its marts by name.
 
-    Clean trips, trip metrics and the dimensions are written once and every
-    later relation is derived from the stored copies, so the eleven marts
-    read stored columns instead of re-deriving metrics each, and the fact's
-    six key checks run as one fused pass against stored dimensions.
+    Uniqueness and key rules read their relation again, so pass stored tables.
     """
-    raw = read_raw_trips(spark, tables_dir)
-    zones = read_zones(spark, tables_dir)
-    clean = materialize(spark, staging.clean_trips(raw), scratch_path(spark, "data_tests_clean"))
-    m = materialize(spark, metrics.trip_metrics(clean), scratch_path(spark, "data_tests_metrics"))
-    dates = materialize(spark, star.dim_date(clean), scratch_path(spark, "data_tests_dim_date"))
-    times = materialize(spark, star.dim_time(clean), scratch_path(spark, "data_tests_dim_time"))
-    locations = materialize(spark, lookups.dim_locations(zones), scratch_path(spark, "data_tests_dim_locations"))
-    fact = star.fact_trips(clean)
     reports = [
         q.quality_report("yellow_taxi_trips_raw", raw, dt.raw_rules()),
         q.quality_report("taxi_zone_lookup", zones, dt.zone_seed_rules()),
@@ -124,9 +122,26 @@ def run_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
         q.quality_report("dim_locations", locations, dt.dim_locations_rules()),
         q.quality_report("fact_trips", fact, dt.fact_rules(dates, times, locations)),
     ]
-    for name, build in marts.PUBLISHED_MARTS.items():
-        reports.append(q.quality_report(name, build(m, locations), dt.MART_RULES[name]()))
-    out = reports[0]
-    for r in reports[1:]:
-        out = out.unionByName(r)
-    return out
+    reports += [q.quality_report(name, df, dt.MART_RULES[name]()) for name, df in built.items()]
+    return reduce(DataFrame.unionByName, reports)
+
+
+def run_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All declared tests over the twenty built relations, one row per check.
+
+    Trips are cleaned and measured once, into one stored table that clean
+    trips, the fact, the dimensions and the marts all read by column.  The
+    dimensions and marts are small and stored as well, side by side.
+    """
+    raw = read_raw_trips(spark, tables_dir)
+    zones = read_zones(spark, tables_dir)
+    folder = scratch_path(spark, "data_tests")
+    m = materialize(spark, metrics.trip_metrics(staging.clean_trips(raw)), f"{folder}/int_trip_metrics")
+    clean = m.drop(*metrics.METRIC_COLUMNS)
+    locations = lookups.dim_locations(zones)
+    small = {"dim_date": star.dim_date(clean), "dim_time": star.dim_time(clean), "dim_locations": locations}
+    small |= {name: build(m, locations) for name, build in marts.PUBLISHED_MARTS.items()}
+    with ThreadPoolExecutor(len(small)) as pool:
+        stored = dict(zip(small, pool.map(lambda name: materialize(spark, small[name], f"{folder}/{name}"), small)))
+    dates, times, locations = (stored.pop(name) for name in ("dim_date", "dim_time", "dim_locations"))
+    return warehouse_report(raw, zones, clean, m, dates, times, locations, star.fact_trips(clean), stored)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripyard.operators import ledger as led
-from tripyard.operators import links, marts, metrics, quality as q, staging, star
-from tripyard.plans import builds, data_tests as dt, loading
+from tripyard.operators import links, marts, staging
+from tripyard.plans import builds, loading
+from tripyard.plans.checks import warehouse_report
 from tripyard.plans.raw_load import RAW_COLUMNS
 from tripyard.schemas import CLEAN_TRIPS, RAW_TRIPS
 from tripyard.sinks.tables import materialize, read_or_empty
@@ -74,24 +75,16 @@ def monthly_refresh(spark: SparkSession, pages: DataFrame, ledger: DataFrame, la
     mart_counts = builds.build_marts(spark, clean, locations, kind="table", warehouse=f"{warehouse}/marts")
     report.append(("marts", "marts", mart_counts.count(), "published as tables"))
 
-    m = metrics.trip_metrics(clean)
-    dates, times = star.dim_date(clean), star.dim_time(clean)
-    tests = [q.quality_report("yellow_taxi_trips_stg", clean, dt.clean_trip_rules()),
-             q.quality_report("int_trip_metrics", m, dt.metric_rules()),
-             q.quality_report("fact_trips", fact, dt.fact_rules(dates, times, locations))]
-    for name, build in marts.PUBLISHED_MARTS.items():
-        tests.append(q.quality_report(name, build(m, locations), dt.MART_RULES[name]()))
-    suite = tests[0]
-    for t in tests[1:]:
-        suite = suite.unionByName(t)
+    dates, times = (spark.read.parquet(f"{warehouse}/{name}") for name in ("dim_date", "dim_time"))
+    suite = warehouse_report(raw_now, zones, clean, spark.table("int_trip_metrics"), dates, times, locations, fact,
+                             {name: spark.table(name) for name in marts.PUBLISHED_MARTS})
     suite = materialize(spark, suite, f"{warehouse}/test_results")
     failing = suite.filter(~F.col("passed")).count()
     report.append(("test", "test_results", suite.count(), f"{failing} checks failing"))
 
     snapshot = builds.snapshot_tables(spark, {
         "raw_trips": raw_now, "file_ledger": spark.read.parquet(f"{warehouse}/ledger_loaded"), "zone_seed": zones,
-        "clean_trips": clean, "dim_date": spark.read.parquet(f"{warehouse}/dim_date"),
-        "dim_time": spark.read.parquet(f"{warehouse}/dim_time"), "dim_locations": locations, "fact_trips": fact,
+        "clean_trips": clean, "dim_date": dates, "dim_time": times, "dim_locations": locations, "fact_trips": fact,
     }, as_of, f"{warehouse}/snapshots")
     report.append(("snapshot", "snapshots", snapshot.count(), "dated copies written"))
     return spark.createDataFrame(report, STEPS)

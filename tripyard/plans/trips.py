@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.operators import lookups, marts, metrics, staging, star
+from tripyard.operators import lookups, marts, metrics, staging, star, zone_activity
 from tripyard.session import scratch_path
 from tripyard.sinks.tables import materialize
 from tripyard.sources.tables import read_raw_trips, read_zones
@@ -163,7 +163,8 @@ def monthly_borough_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mart_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twelve relations over the same trips: the metrics are stored once so
     each mart reads stored columns instead of re-cleaning the raw table."""
-    m = materialize(spark, _metrics(spark, tables_dir), scratch_path(spark, "reconciliation_metrics"))
+    m = _metrics(spark, tables_dir).select(*marts.MART_INPUTS)
+    m = materialize(spark, m, scratch_path(spark, "reconciliation_metrics"))
     loc = _locations(spark, tables_dir)
     built = {name: build(m, loc) for name, build in marts.PUBLISHED_MARTS.items()}
     return marts.mart_reconciliation(m, built)
@@ -179,3 +180,18 @@ def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def fare_consistency_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return marts.fare_consistency_audit(_metrics(spark, tables_dir))
+
+
+def zone_daily_demand(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar spans the months that the landed files are named after."""
+    first, last = zone_activity.covered_days(read_raw_trips(spark, tables_dir))
+    return zone_activity.zone_daily_demand(_clean(spark, tables_dir), read_zones(spark, tables_dir), first, last)
+
+
+def zone_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The few columns needed are stored once, as trips are read for the medians and again for the comparison."""
+    m = _metrics(spark, tables_dir).select("trip_id", "pulocationid", "dolocationid", "trip_distance",
+                                           "trip_duration_minutes", "avg_speed_mph")
+    m = materialize(spark, m, scratch_path(spark, "trip_speeds"))
+    typical = materialize(spark, zone_activity.typical_speeds(m), scratch_path(spark, "typical_speeds"))
+    return zone_activity.zone_speed_outliers(m, typical)

@@ -61,33 +61,42 @@ def check_schema(spark: SparkSession, path: str, incoming: DataFrame, partition_
 
 
 def upsert_by_key(spark: SparkSession, incoming: DataFrame, table_path: str, key: str,
-                  partition_col: str, partition_value: Column) -> DataFrame:
-    """Replace rows whose key is in ``incoming``, insert the rest, delete none.
+                  partition_col: str, partition_value: Column, removed: DataFrame | None = None) -> DataFrame:
+    """Replace rows whose key is in ``incoming`` and insert the rest.
 
     ``partition_value`` computes each row's partition from its columns.
+    ``removed``, when given, holds further keys whose stored rows go; without
+    it none are deleted.  Both inputs may read the stored table itself.
     Returns the stored table after the merge (without the partition column).
     """
-    reject_repeated_keys(incoming, key)
     check_schema(spark, table_path, incoming, partition_col)
     columns = incoming.columns
     schema = T.StructType(incoming.schema.fields + [T.StructField(partition_col, T.StringType())])
     batch = incoming.withColumn(partition_col, partition_value.cast("string"))
     target = _existing(spark, table_path, schema)
     if target is None:
+        reject_repeated_keys(incoming, key)
         batch.write.mode("overwrite").partitionBy(partition_col).parquet(table_path)
         return spark.read.schema(schema).parquet(table_path).select(*columns)
 
+    # Stored once: the steps below read the batch several times.
+    batch = materialize(spark, batch, scratch_path(spark, "merge_batch"))
+    reject_repeated_keys(batch, key)
     keys = batch.select(key)
+    if removed is not None:
+        keys = materialize(spark, keys.union(removed.select(key)), scratch_path(spark, "merge_keys"))
     # Partitions touched: those receiving rows and those holding replaced keys.
     # Only the key and partition columns of the stored table are scanned, and
-    # only within the batch's key range: ids are handed out in increasing
+    # only within the keys' range: ids are handed out in increasing
     # ranges per file, so Parquet row-group statistics skip most of the table.
-    low, high = batch.agg(F.min(key), F.max(key)).first()
+    low, high = keys.agg(F.min(key), F.max(key)).first()
     stored_keys = target.select(key, partition_col).filter(F.col(key).between(low, high))
     touched_df = (batch.select(partition_col)
                   .union(stored_keys.join(keys, key, "left_semi").select(partition_col))
                   .distinct())
     touched = [str(r[0]) for r in touched_df.collect()]  # one value per partition
+    if not touched:
+        return target.select(*columns)
     kept = (target.filter(F.col(partition_col).isin(*touched))
             .join(keys, key, "left_anti"))  # reads only the touched partitions
     merged = kept.unionByName(batch)
