@@ -77,6 +77,15 @@ def test_aligned_lines_leave_the_later_document(spark):
     assert line_alignment.without_aligned_lines(docs.limit(0)).count() == 0
 
 
+def test_blank_lines_do_not_split_or_hide_copies(spark):
+    verse = "\n\n".join(f"short line number {n}" for n in range(6))
+    long = "a line that is long enough to be a block of its own, as it has more than eighty characters"
+    texts = [verse, f"intro\n{verse}\nend", long, f"one\n\n{long}\n \ntwo", f"three\n{long}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").coalesce(1)
+    found = {r["doc_id"]: r["text"] for r in line_alignment.without_aligned_lines(docs).collect()}
+    assert [found[i] for i in range(5)] == [verse, "intro\nend", long, "one\n\n \ntwo", "three"]
+
+
 def test_patience_blocks_are_common_and_in_order():
     random.seed(8)
     for _ in range(300):

@@ -20,13 +20,14 @@ from pyspark.sql import functions as F
 from tripyard.session import scratch_path
 
 MIN_BLOCK_CHARS = 80
+BLANK = 0  # hash of every line without text
 
 
 def _anchors(a: list, b: list) -> list[tuple[int, int]]:
-    """Positions of lines that occur once in each, as the longest series that rises in both."""
+    """Positions of lines with text that occur once in each, as the longest series that rises in both."""
     once_a, once_b = Counter(a), Counter(b)
     at = {line: j for j, line in enumerate(b) if once_b[line] == 1}
-    shared = [(i, at[line]) for i, line in enumerate(a) if once_a[line] == 1 and line in at]
+    shared = [(i, at[line]) for i, line in enumerate(a) if once_a[line] == 1 and line in at and line != BLANK]
     tops: list[int] = []
     piles: list[int] = []
     back: list[int] = []
@@ -85,10 +86,9 @@ def common_lines(later: list, sizes: list, earlier: list, min_chars: int) -> lis
 def overlapping_pairs(lines: DataFrame) -> DataFrame:
     """``(later, earlier)`` document ids: each document with the first holders of its lines.
 
-    ``lines`` has ``doc_id`` and ``hashes``.  Blank lines are hashed as null and
-    pair nothing.
+    ``lines`` has ``doc_id`` and ``hashes``.  Blank lines pair nothing.
     """
-    held = lines.select("doc_id", F.explode(F.array_distinct("hashes")).alias("line")).where("line is not null")
+    held = lines.select("doc_id", F.explode(F.array_distinct("hashes")).alias("line")).where(F.col("line") != BLANK)
     first = held.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.count("*").alias("holders")).where("holders > 1")
     return (held.join(first, "line").where("doc_id > earlier")
             .select(F.col("doc_id").alias("later"), "earlier").distinct())
@@ -98,16 +98,18 @@ def without_aligned_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHAR
     """``docs`` with aligned blocks deleted from ``text``, and ``n_lines`` and ``n_removed`` added.
 
     Lines end at ``\\n``.  A block under ``min_block_chars`` characters stays: short
-    lines coincide by chance.  The first document that has a block always keeps
-    it.  A null text has no lines and stays null.
+    lines coincide by chance.  Blank lines are equal to each other, belong to the
+    blocks around them and count no characters.  The first document that has a
+    block always keeps it.  A null text has no lines and stays null.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "line_hashes")
     split = F.split("text", "\n", -1)
+    has_text = lambda line: line.rlike(r"\S")
     (docs.select("doc_id", split.alias("lines")).where("doc_id is not null and lines is not null")
      .select("doc_id",
-             F.transform("lines", lambda x: F.when(F.trim(x) != "", F.xxhash64(x))).alias("hashes"),
-             F.transform("lines", F.char_length).alias("sizes"))
+             F.transform("lines", lambda x: F.when(has_text(x), F.xxhash64(x)).otherwise(F.lit(BLANK).cast("long"))).alias("hashes"),
+             F.transform("lines", lambda x: F.when(has_text(x), F.char_length(x)).otherwise(0)).alias("sizes"))
      .write.parquet(path))
     lines = spark.read.parquet(path)
 
