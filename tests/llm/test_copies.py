@@ -4,6 +4,7 @@ import hashlib
 import random
 from collections import defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tripyard.llm import exact_dedup, line_alignment, simhash
@@ -86,6 +87,29 @@ def test_blank_lines_do_not_split_or_hide_copies(spark):
     assert [found[i] for i in range(5)] == [verse, "intro\nend", long, "one\n\n \ntwo", "three"]
 
 
+def test_block_is_found_when_its_lines_came_first_elsewhere(spark):
+    lines = [f"line {n} of a passage, too short alone" for n in range(5)]
+    passage = "\n".join(lines)
+    texts = [*(f"{n}\n{line}" for n, line in enumerate(lines)), f"source\n{passage}", f"copy\n{passage}\nend"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = {r["doc_id"]: r["text"] for r in line_alignment.without_aligned_lines(docs).collect()}
+    assert [found[i] for i in range(7)] == [*texts[:6], "copy\nend"]
+
+
+def test_index_of_a_long_block_does_not_depend_on_its_surroundings():
+    random.seed(9)
+    for _ in range(300):
+        block = [(random.randint(1, 99), random.choice([3, 20, 45, 90])) for _ in range(random.randint(1, 9))]
+        block = [(0, 0) if random.random() < 0.2 else line for line in block]
+        if sum(size for _, size in block) < 80:
+            continue
+        around = [[(random.randint(100, 999), 30)] * random.randint(0, 3) for _ in range(4)]
+        one, other = (set(line_alignment.index_keys(*np.array(before + block + after).T, 80).tolist())
+                      for before, after in (around[:2], around[2:]))
+        alone = line_alignment.index_keys(*np.array(block).T, 80).tolist()
+        assert set(alone) <= one & other
+
+
 def test_patience_blocks_are_common_and_in_order():
     random.seed(8)
     for _ in range(300):

@@ -1,9 +1,11 @@
 """Line deduplication by aligning pairs of overlapping documents.
 
-An index of line hashes names, for every line that several documents hold, the
-first of them.  Each later document is paired with the first holders of its
-lines, so a line or text with very many copies adds one pair per copy and never
-all pairs.  A pair is aligned with patience diff: lines that occur once in both
+An index of hashes names, for every line and every run of neighbouring lines that
+several documents hold, the first of them.  Runs are just long enough to be
+deleted, so they find the source of a block whose lines each came first
+elsewhere.  Each later document is paired with the first holders of its lines and
+runs, so a text with very many copies adds one pair per copy and line and never all
+pairs.  A pair is aligned with patience diff: lines that occur once in both
 documents are the anchors, and blocks grow from them.  Aligned blocks are deleted
 from the later document.
 """
@@ -13,7 +15,9 @@ from __future__ import annotations
 from bisect import bisect_left
 from collections import Counter
 
+import numpy as np
 import pandas as pd
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -83,12 +87,33 @@ def common_lines(later: list, sizes: list, earlier: list, min_chars: int) -> lis
             if sum(sizes[start:start + length]) >= min_chars for i in range(start, start + length)]
 
 
-def overlapping_pairs(lines: DataFrame) -> DataFrame:
-    """``(later, earlier)`` document ids: each document with the first holders of its lines.
+def index_keys(hashes: np.ndarray, sizes: np.ndarray, min_chars: int) -> np.ndarray:
+    """Distinct hashes of the lines with text, and of the shortest runs of ``min_chars`` from and up to each of them.
 
-    ``lines`` has ``doc_id`` and ``hashes``.  Blank lines pair nothing.
+    Every line of a block that is long enough lies in a run within that block.
     """
-    held = lines.select("doc_id", F.explode(F.array_distinct("hashes")).alias("line")).where(F.col("line") != BLANK)
+    ends = np.cumsum(sizes, dtype=np.int64)
+    starts = ends - sizes
+    text = np.flatnonzero(hashes != BLANK)
+    last = np.searchsorted(ends, starts[text] + min_chars)
+    first = np.searchsorted(starts, ends[text] - min_chars, "right") - 1
+    runs = {(a, b) for a, b in zip(text.tolist(), last.tolist()) if a < b < len(ends)}
+    runs.update((a, b) for a, b in zip(first.tolist(), text.tolist()) if 0 <= a < b)
+    content = memoryview(np.ascontiguousarray(hashes, np.int64)).cast("B")
+    of_runs = [xxhash.xxh64_intdigest(content[8 * a:8 * b + 8]) - (1 << 63) for a, b in runs]
+    return np.unique(np.concatenate([hashes[text], np.array(of_runs, np.int64)]))
+
+
+def overlapping_pairs(lines: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
+    """``(later, earlier)`` document ids: each document with the first holders of its lines and runs of lines.
+
+    ``lines`` has ``doc_id``, ``hashes`` and ``sizes``.  Blank lines pair nothing.
+    """
+    @F.pandas_udf("array<bigint>")
+    def keys(hashes: pd.Series, sizes: pd.Series) -> pd.Series:
+        return pd.Series([index_keys(h, n, min_block_chars) for h, n in zip(hashes, sizes)], dtype=object)
+
+    held = lines.select("doc_id", F.explode(keys("hashes", "sizes")).alias("line"))
     first = held.groupBy("line").agg(F.min("doc_id").alias("earlier"), F.count("*").alias("holders")).where("holders > 1")
     return (held.join(first, "line").where("doc_id > earlier")
             .select(F.col("doc_id").alias("later"), "earlier").distinct())
@@ -118,7 +143,7 @@ def without_aligned_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHAR
         return pd.Series([common_lines(a.tolist(), n.tolist(), b.tolist(), min_block_chars)
                           for a, n, b in zip(later, sizes, earlier)], dtype=object)
 
-    removed = (overlapping_pairs(lines)
+    removed = (overlapping_pairs(lines, min_block_chars)
                .join(lines.withColumnRenamed("doc_id", "later"), "later")
                .join(lines.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("earlier_hashes")), "earlier")
                .select("later", aligned("hashes", "sizes", "earlier_hashes").alias("positions"))
