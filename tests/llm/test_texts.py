@@ -48,6 +48,22 @@ def test_article_text_only():
     assert page_text.Page("<div>" * 20_000 + "deep").text() == "deep"
 
 
+def test_elements_around_the_article_are_read():
+    story = "<p>A story that is longer than what stands around it.</p>"
+    text = "A story that is longer than what stands around it."
+    aside = '<div class="sidebar">side</div>'
+    comments = '<ol class="comments">' + '<li class="comment"><article class="comment-body">A reader says a lot.</article>' * 9 + "</ol>"
+    for wrapper in ('div class="content-sidebar-wrap"', 'div class="has-sidebar"', 'div id="x" class="post with-comments"', "form"):
+        end = f"</{wrapper.split()[0]}>"
+        assert page_text.Page(f'<{wrapper}><div class="has-banner">{story}</div>{aside}{end}').text() == text
+        for inner in (story, f"<article>{story}</article>", f"<main>{story}</main>"):
+            assert page_text.Page(f"<{wrapper}>{inner}{aside}{end}").text() == text
+            assert page_text.Page(f"<nav><a>{'home ' * 99}</a></nav><{wrapper}>{inner}{comments}{end}").text() == text
+        assert page_text.Page(f"<main><{wrapper}><article>{story}</article>{aside}{end}</main>").text() == text
+    teasers = '<aside class="sidebar"><article>Read this too.</article></aside>'
+    assert page_text.Page(f"{teasers}<main>{story}</main>{teasers}").text() == text
+
+
 def test_site_template_goes_and_repeated_articles_stay(spark):
     page = "<body><div>Follow us everywhere</div><article><p>{}</p><p>Written by the desk</p></article></body>"
     rows = [(i, f"https://a.example/{i}?x", page.format(f"story {i % 12}"), "old") for i in range(30)]

@@ -3,8 +3,9 @@
 Every element's subtree is hashed from its tags and text.  Spark counts, per host,
 on how many pages each subtree occurs; subtrees that recur on most pages of a host
 are its template and are deleted.  Elements whose tag or class says that they are
-no article text (menus, adverts, forms, comments) go as well, and where a page marks
-its article, only that is read.
+no article text (menus, adverts, forms, comments) go as well, unless the article or
+most of the page's text is in them, and where a page marks its article, only that is
+read.
 """
 
 from __future__ import annotations
@@ -29,7 +30,9 @@ BLOCKS = frozenset("""address article aside blockquote body center dd details di
     tbody td tfoot th thead tr ul""".split())
 EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 RAW = frozenset("script style textarea title noscript iframe template".split())
-NOT_TEXT = RAW | frozenset("head nav footer aside form button select menu dialog svg math object canvas audio video".split())
+NEVER_TEXT = RAW | frozenset("head button select svg math object canvas audio video".split())
+NAMED_PARTS = frozenset("nav header footer aside menu dialog".split())
+NOT_TEXT = NEVER_TEXT | NAMED_PARTS - {"header"} | {"form"}
 NOT_TEXT_NAMES = frozenset("""ad ads advert adverts advertisement advertising banner breadcrumb breadcrumbs comment comments
     cookie cookies consent disqus footer masthead menu nav navbar navigation newsletter notice notices popup promo promoted
     related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
@@ -47,7 +50,11 @@ def _is_text(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element may hold article text, by its tag, role, class and id."""
     if tag in NOT_TEXT or tag == "header" and not in_article:
         return False
-    if "=" not in attributes or tag in ("html", "body", "article", "main"):
+    return tag in ("html", "body", "article", "main") or _is_named_text(attributes)
+
+
+def _is_named_text(attributes: str) -> bool:
+    if "=" not in attributes:
         return True
     for name, *values in ATTRIBUTE.findall(attributes):
         value = "".join(values).lower()
@@ -61,15 +68,31 @@ class Page:
 
     ``pieces`` are texts in page order with None where a block starts or ends;
     ``subtrees`` are ``(hash, first piece, end)`` of elements with text;
-    ``articles`` are the spans of elements that hold the article.
+    ``articles`` are the spans of elements that hold the article.  Where an element
+    that would be hidden turns out to wrap the article, a second pass reads it.
     """
 
     def __init__(self, html: str):
+        self._wrappers: frozenset[int] = frozenset()
+        self._read(html)
+        if wrappers := self._find_wrappers():
+            self._wrappers = wrappers
+            self._read(html)
+
+    def _read(self, html: str) -> None:
         self.pieces: list[str | None] = []
         self.subtrees: list[tuple[int, int, int]] = []
         self.articles: list[tuple[int, int]] = []
         self._open: list[tuple[str, int, list[str]]] = []  # tag, first piece, contents for the hash
         self._hidden = 0  # depth of the outermost open element that holds no article text
+        self._never = 0  # depth of the outermost open element that can't wrap an article
+        self._links = 0  # open links
+        self._chars = 0  # characters so far that are neither in links nor in elements that can't wrap an article
+        self._suspects: list[tuple[int, int, int]] = []  # open elements that look like no text: depth, number, characters before
+        self._n_suspects = 0
+        self._measured: list[tuple[str, int, int]] = []  # closed ones, inner before outer: tag, number, characters
+        self._around_article: set[int] = set()
+        self._marked: set[str] = set()
         at, length = 0, len(html)
         while at < length:
             tag = MARKUP.search(html, at)
@@ -90,7 +113,39 @@ class Page:
         while self._open:
             self._close()
 
+    def _find_wrappers(self) -> frozenset[int]:
+        """Elements around the article, and those with more text of their own than the rest of the page has.
+
+        Hidden parts inside an element are not its own text, so a list of comments stays hidden.
+        Tags such as nav and footer say what they hold, however long it is.
+        """
+        wrappers, hidden = set(), []  # hidden: number and hidden characters of elements whose parent is not reached yet
+        for tag, number, chars in self._measured:
+            inside = 0
+            while hidden and hidden[-1][0] > number:
+                inside += hidden.pop()[1]
+            if number in self._around_article or tag not in NAMED_PARTS and chars - inside > self._chars - chars:
+                wrappers.add(number)
+                hidden.append((number, inside))
+            else:
+                hidden.append((number, chars))
+        return frozenset(wrappers)
+
+    def _note_article(self, tag: str, attributes: str) -> None:
+        """Remember what is open around the page's main element, and around the first article, in it if there is one."""
+        if tag in self._marked or tag == "article" and not _is_named_text(attributes):
+            return
+        if tag == "main":
+            self._around_article.clear()
+            self._marked.discard("article")
+        elif "main" in self._marked and not any(t == "main" for t, _, _ in self._open):
+            return
+        self._marked.add(tag)
+        self._around_article.update(number for _, number, _ in self._suspects)
+
     def _text(self, text: str) -> None:
+        if not self._never and not self._links:
+            self._chars += len(text) if not text.isspace() else 0
         if text and not self._hidden:
             text = unescape(text)
             self.pieces.append(text)
@@ -109,9 +164,20 @@ class Page:
         if tag in EMPTY:
             return
         in_article = any(t in ("article", "main") for t, _, _ in self._open) if tag == "header" else False
+        if tag in ("article", "main") and not self._never:
+            self._note_article(tag, attributes)
         self._open.append((tag, len(self.pieces), []))
-        if not self._hidden and not _is_text(tag, attributes, in_article):
-            self._hidden = len(self._open)
+        self._links += tag == "a"
+        if self._never or _is_text(tag, attributes, in_article):
+            return
+        if tag in NEVER_TEXT:
+            self._never = len(self._open)
+        else:
+            self._n_suspects += 1
+            self._suspects.append((len(self._open), self._n_suspects, self._chars))
+            if self._n_suspects in self._wrappers:
+                return
+        self._hidden = self._hidden or len(self._open)
 
     def _end(self, tag: str) -> None:
         if any(t == tag for t, _, _ in self._open):
@@ -132,6 +198,12 @@ class Page:
 
     def _close(self) -> None:
         tag, first, contents = self._open.pop()
+        self._links -= tag == "a"
+        if self._never > len(self._open):
+            self._never = 0
+        if self._suspects and self._suspects[-1][0] > len(self._open):
+            _, number, before = self._suspects.pop()
+            self._measured.append((tag, number, self._chars - before))
         if self._hidden > len(self._open):
             self._hidden = 0
             return
