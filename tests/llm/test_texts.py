@@ -75,6 +75,21 @@ def test_site_template_goes_and_repeated_articles_stay(spark):
     assert page_text.main_text(pages.limit(0)).count() == 0
 
 
+def test_templates_of_query_addresses_and_of_sections_go(spark):
+    page = "<body><div>{}</div><p>story {}</p></body>"
+    rows = [(f"https://q.example/index.php?id={i}", page.format("Follow us", i)) for i in range(12)]
+    rows += [(f"https://s.example/news/{i}", page.format("News desk", i)) for i in range(12)]
+    rows += [(f"https://s.example/{i}", page.format(f"unlike {i}", i)) for i in range(30)]
+    rows += [("https://s.example/other/1", page.format("News desk", 1))]
+    rows += [(f"https://t.example/one?utm_source={i}&fbclid=x#top", page.format("One page", 1)) for i in range(12)]
+    found = {r["url"]: r["text"] for r in page_text.main_text(spark.createDataFrame(rows, "url string, html string")).collect()}
+    assert all(found[url] == f"story {i}" for i, (url, _) in enumerate(rows[:12]))
+    assert all(found[url] == f"story {i}" for i, (url, _) in enumerate(rows[12:24]))
+    assert all(found[url] == f"unlike {i}\nstory {i}" for i, (url, _) in enumerate(rows[24:54]))
+    assert found["https://s.example/other/1"] == "News desk\nstory 1"
+    assert all(found[url] == "One page\nstory 1" for url, _ in rows[55:])
+
+
 def test_pipeline_keeps_columns_and_decodes(spark, odd_tables):
     docs = read_table(spark, odd_tables, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:

@@ -1,8 +1,8 @@
 """Main text of web pages, without the templates of their sites.
 
-Every element's subtree is hashed from its tags and text.  Spark counts, per host,
-on how many pages each subtree occurs; subtrees that recur on most pages of a host
-are its template and are deleted.  Elements whose tag or class says that they are
+Every element's subtree is hashed from its tags and text.  Spark counts, per host and
+per section of a host, on how many pages each subtree occurs; subtrees that recur on
+most pages of either are its template and are deleted.  Elements whose tag or class says that they are
 no article text (menus, adverts, forms, comments) go as well, unless the article or
 most of the page's text is in them, and where a page marks its article, only that is
 read.
@@ -24,6 +24,8 @@ from tripyard.session import scratch_path
 
 TEMPLATE_SHARE = 0.5
 TEMPLATE_PAGES = 10
+#: Parameters of an address that follow visitors and do not choose a page.
+TRACKING = r"(?:utm_\w+|gclid|gclsrc|dclid|gbraid|wbraid|fbclid|msclkid|yclid|igshid|twclid|mc_[ce]id|_ga|_gl|phpsessid|jsessionid)"
 
 BLOCKS = frozenset("""address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption
     figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html li main menu nav ol p pre search section summary table
@@ -246,24 +248,44 @@ def host_of(url: Column) -> Column:
     return F.coalesce(F.lower(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]*)", 1)), F.lit(""))
 
 
+def page_of(url: Column) -> Column:
+    """The address without its fragment and tracking parameters."""
+    tracked = F.regexp_replace(F.regexp_replace(url, "#.*$", ""), rf"(?i)(?<=[?&]){TRACKING}(?:=[^&]*)?(?:&|$)", "")
+    return F.regexp_replace(tracked, "[?&]+$", "")
+
+
+def section_of(url: Column) -> Column:
+    """The first folder of the address's path, empty for pages outside folders."""
+    return F.coalesce(F.regexp_extract(url, r"^[A-Za-z][A-Za-z0-9+.-]*://[^/?#]*/+([^/?#]+)/", 1), F.lit(""))
+
+
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def subtrees_of(pages: pd.Series) -> pd.Series:
     return pd.Series([sorted({s for s, _, _ in Page(html or "").subtrees}) for html in pages], dtype=object)
 
 
 def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, min_pages: int = TEMPLATE_PAGES) -> DataFrame:
-    """``(host, template)``: the subtrees on at least ``share`` of a host's pages and on ``min_pages`` of them.
+    """``(host, templates)``: per section the subtrees on at least ``share`` of its pages and on ``min_pages`` of them.
 
-    A page is counted once however often it was fetched.  Pages without a host
-    have no site and no template.
+    ``templates`` has pairs of ``section`` and ``subtrees``; a null section is the
+    whole host.  A page is counted once however often it was fetched.  Pages
+    without a host have no site and no template.
     """
-    addresses = pages.select("html", host_of(F.col("url")).alias("host"),
-                             F.xxhash64(F.regexp_replace("url", "[?#].*$", "")).alias("page")).where("host != ''")
-    of_pages = addresses.groupBy("host").agg(F.count_distinct("page").alias("of_pages"))
-    recurring = (addresses.select("host", "page", F.explode(subtrees_of("html")).alias("subtree")).distinct()
-                 .groupBy("host", "subtree").agg(F.count("*").alias("n_pages")).where(F.col("n_pages") >= min_pages))
-    return (recurring.join(of_pages, "host").where(F.col("n_pages") >= share * F.col("of_pages"))
-            .groupBy("host").agg(F.collect_set("subtree").alias("template")))
+    addresses = pages.select("html", host_of(F.col("url")).alias("host"), section_of(F.col("url")).alias("folder"),
+                             F.xxhash64(page_of(F.col("url"))).alias("page")).where("host != ''")
+    # A page lies in one folder, so the counts of a host's folders add up to the host's.
+    scopes = F.explode(F.when(F.col("folder") == "", F.array(F.lit(None).cast("string")))
+                       .otherwise(F.array(F.lit(None), "folder"))).alias("section")
+    of_pages = (addresses.groupBy("host", "folder").agg(F.count_distinct("page").alias("n"))
+                .select("host", scopes, "n").groupBy("host", "section").agg(F.sum("n").alias("of_pages")))
+    recurring = (addresses.select("host", "folder", "page", F.explode(subtrees_of("html")).alias("subtree")).distinct()
+                 .groupBy("host", "folder", "subtree").agg(F.count("*").alias("n"))
+                 .select("host", scopes, "subtree", "n").groupBy("host", "section", "subtree")
+                 .agg(F.sum("n").alias("n_pages")).where(F.col("n_pages") >= min_pages)).alias("found")
+    same_scope = (F.col("found.host") == F.col("all.host")) & F.col("found.section").eqNullSafe(F.col("all.section"))
+    return (recurring.join(of_pages.alias("all"), same_scope).where(F.col("n_pages") >= share * F.col("of_pages"))
+            .groupBy("found.host", "found.section").agg(F.collect_set("subtree").alias("subtrees"))
+            .groupBy("host").agg(F.collect_list(F.struct("section", "subtrees")).alias("templates")))
 
 
 def main_text(pages: DataFrame, share: float = TEMPLATE_SHARE, min_pages: int = TEMPLATE_PAGES) -> DataFrame:
@@ -274,8 +296,9 @@ def main_text(pages: DataFrame, share: float = TEMPLATE_SHARE, min_pages: int =
     """
     spark = pages.sparkSession
     path = scratch_path(spark, "site_templates")
-    site_templates(pages, share, min_pages).select(F.col("host").alias("_host"), "template").write.parquet(path)
-    templates = spark.read.parquet(path).withColumnRenamed("template", "_template")
+    site_templates(pages, share, min_pages).select(F.col("host").alias("_host"), "templates").write.parquet(path)
+    templates = spark.read.parquet(path).withColumnRenamed("templates", "_templates")
+    of_page = F.filter("_templates", lambda t: t["section"].isNull() | (t["section"] == section_of(F.col("url"))))
 
     @F.pandas_udf("string")
     def text_of(htmls: pd.Series, templates: pd.Series) -> pd.Series:
@@ -283,4 +306,5 @@ def main_text(pages: DataFrame, share: float = TEMPLATE_SHARE, min_pages: int =
                           for html, t in zip(htmls, templates)], dtype=object)
 
     return (pages.withColumn("_host", host_of(F.col("url"))).join(broadcast_if_small(templates, 100_000), "_host", "left")
-            .withColumn("text", text_of("html", "_template")).drop("_host", "_template"))
+            .withColumn("text", text_of("html", F.flatten(F.transform(of_page, lambda t: t["subtrees"]))))
+            .drop("_host", "_templates"))
