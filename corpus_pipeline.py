@@ -9,8 +9,9 @@ back further than one stage.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.llm import byte_bpe, exact_dedup, mixing, quality_rules, simhash
@@ -25,16 +26,33 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, tables_dir: str) -
     return quality_rules.judge(docs, rules).where("quality_kept").select(*docs.columns)
 
 
+def _first_of_each_group(docs: DataFrame, groups_of: Callable[[DataFrame], DataFrame], *preferred: Column) -> DataFrame:
+    """Of each group keep the row that comes first by ``preferred``, then by ``doc_id``, null ids last.
+
+    ``groups_of`` gives ``(doc_id, group_id)`` for documents whose ids are the
+    numbers of their rows.  The numbers are stored with the rows, so rows without
+    an id stay in the corpus and rows that share one are told apart.
+    """
+    path = scratch_path(docs.sparkSession, "numbered_rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    rows = docs.sparkSession.read.parquet(path)
+    groups = groups_of(rows.select(F.col("_row").alias("doc_id"), "text")).select(F.col("doc_id").alias("_row"), "group_id")
+    order = F.struct(*preferred, F.col("doc_id").isNull(), "doc_id", "_row")
+    first = (rows.select("_row", order.alias("_order")).join(groups, "_row")
+             .groupBy("group_id").agg(F.min("_order").alias("_order")).select("_order._row"))
+    return rows.join(first, "_row", "left_semi").select(*docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each text."""
-    kept = exact_dedup.exact_duplicates(docs).where("doc_id = keep_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep one row of each text, the longest original; ``doc_id`` may be null or repeated."""
+    return _first_of_each_group(
+        docs, lambda rows: exact_dedup.exact_duplicates(rows).withColumnRenamed("keep_id", "group_id"),
+        -F.coalesce(F.char_length("text"), F.lit(0)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    kept = simhash.near_duplicates(docs).where("doc_id = component_id").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """Keep the first row of each group of near copies; ``doc_id`` may be null or repeated."""
+    return _first_of_each_group(docs, lambda rows: simhash.near_duplicates(rows).withColumnRenamed("component_id", "group_id"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -90,6 +90,15 @@ def test_templates_of_query_addresses_and_of_sections_go(spark):
     assert all(found[url] == "One page\nstory 1" for url, _ in rows[55:])
 
 
+def test_rows_without_or_with_repeated_ids_are_deduplicated(spark):
+    rows = [(7, "one text of its own"), (7, "one text of its own"), (None, "nobody else says this here"), (5, "twice  told tale"),
+            (None, "twice told tale"), (3, "twice told  tale"), (7, "another text under a used id")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        kept = [tuple(r) for r in stage(spark, docs, "").collect()]
+        assert sorted(kept, key=str) == sorted([rows[0], rows[2], rows[5], rows[6]], key=str)
+
+
 def test_pipeline_keeps_columns_and_decodes(spark, odd_tables):
     docs = read_table(spark, odd_tables, "documents")
     for _, stage in corpus_pipeline.STAGES[:-1]:
