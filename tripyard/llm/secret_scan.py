@@ -1,7 +1,8 @@
 """Secret scans whose false positives a random forest removes.
 
-A candidate is a run of 16 or more key characters with a digit in it.  Its
-length, changes of character class, coverage by words of the corpus, path-like
+A candidate is a run of 16 or more key characters with a digit in it or a known
+key prefix before it, or any value of four or more characters that a secret word and an
+assignment sign introduce.  Its length, changes of character class, coverage by words of the corpus, path-like
 surroundings and neighbouring words decide, by a forest trained on labelled
 findings, whether it is a secret.  Everything runs on DataFrame expressions and
 Spark's own trees; no Python runs on the executors.
@@ -19,7 +20,13 @@ from pyspark.sql import functions as F
 from tripyard.operators.lookups import broadcast_if_small
 from tripyard.session import scratch_path
 
-CANDIDATE = r"(?<![A-Za-z0-9+/_\-])(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{16,}+={0,2}"
+KEY_PREFIX = r"(?:A[KS]IA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abeprs]-|[sr]k_live_|sk-|npm_|hf_)"
+#: The short lookbehinds spare most places the long one.
+ASSIGNED = (r"(?<=[=:\s\"'`])(?<=[=:]\s{0,3}[\"'`]?)"
+            r"(?<=(?i:key|key_id|token|secret|password|passwd|pwd|auth|bearer|credentials?)[\"'`]?\s{0,3}[=:]\s{0,3}[\"'`]?)")
+CANDIDATE = (r"(?<![A-Za-z0-9+/_\-])(?:(?=[A-Za-z+/_\-]*+[0-9])[A-Za-z0-9+/_\-]{16,}+={0,2}"
+             rf"|{KEY_PREFIX}[A-Za-z0-9+/_\-]{{16,}}+={{0,2}})"
+             rf"|{ASSIGNED}[^\s\"'`<>,;=:]{{4,}}+")
 CLASS_CHANGE = (r"(?<=[0-9])(?=[^0-9])|(?<=[^0-9])(?=[0-9])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[a-z])")
 SECRET_WORDS = r"(?i)\b(api|access|private)?[ _-]?(key|token|secret|password|passwd|pwd|auth|bearer|credentials?)\b"
 HARMLESS_WORDS = r"(?i)\b(commit|revision|sha\d*|md5|checksum|digest|uuid|guid|etag|build|version|order|invoice)\b"
