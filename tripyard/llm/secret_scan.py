@@ -65,11 +65,12 @@ def _letter_runs(candidate: Column) -> Column:
 def word_coverage(found: DataFrame, docs: DataFrame) -> DataFrame:
     """``found`` with ``word_coverage``: the share of a candidate's characters in words the corpus uses.
 
-    The dictionary is the whole corpus, looked up only for the letter runs that
-    candidates hold, so just those words cross the shuffle.
+    The dictionary is the whole corpus without its candidates, which would find
+    themselves.  It is looked up only for the letter runs that candidates hold, so
+    just those words cross the shuffle.
     """
     runs = found.select(F.explode(_letter_runs(F.col("candidate"))).alias("word")).distinct()
-    used = (docs.select(F.explode(F.split(F.lower("text"), r"[^a-z]+")).alias("word"))
+    used = (docs.select(F.explode(F.split(F.lower(F.regexp_replace("text", CANDIDATE, " ")), r"[^a-z]+")).alias("word"))
             .join(broadcast_if_small(runs), "word", "left_semi").distinct())
     covered = (found.select("candidate").distinct()
                .select("candidate", F.explode(_letter_runs(F.col("candidate"))).alias("word"))
