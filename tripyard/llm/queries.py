@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripyard.llm import byte_bpe, exact_dedup, line_alignment, mixing, page_text, quality_rules, recompression, simhash, suffix_dedup
+from tripyard.llm import (byte_bpe, exact_dedup, fill_in_middle, line_alignment, mixing, page_text, quality_rules, recompression,
+                          sharding, simhash, suffix_dedup)
 from tripyard.sources.tables import read_table
 
 
@@ -92,3 +93,16 @@ def words_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document how many words lie in sequences that earlier documents have, and the digest of the rest."""
     found = recompression.without_repeated_words(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def shard_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its place in one of eight shards of nearly equal bytes, copies of a text side by side."""
+    placed = sharding.pack_shards(read_table(spark, tables_dir, "documents"), shards=8)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"))
+
+
+def rearranged_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how it is rearranged for fill-in-the-middle training, and proof that its text comes back."""
+    found = fill_in_middle.fill_in_middle(read_table(spark, tables_dir, "documents"))
+    return found.withColumnRenamed("n_lines", "n")
