@@ -16,9 +16,11 @@ from itertools import groupby
 
 from pyspark import RDD
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 PREFIX, SUFFIX, MIDDLE = "<P>", "<S>", "<M>"
 PIECE_CHARS = 1 << 16
+PARTITION_BYTES = 64 << 20
 PLAIN, PSM, SPM = "plain", "psm", "spm"
 RESULT = ("doc_id {}, n_lines long, form string, prefix_chars long, middle_chars long, "
           "output_sha256 string, restored_sha256 string")
@@ -97,15 +99,17 @@ def _by_row(key: tuple) -> int:
     return key[0]
 
 
-def _width(docs: DataFrame) -> int:
-    return int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def partitions_for(docs: DataFrame) -> int:
+    """Enough partitions that each sorts about 64 MB of text.  Adaptive execution doesn't size those of an RDD."""
+    size = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // PARTITION_BYTES + 1)
 
 
 def _assembled(docs: DataFrame, seed: int, rate: int, spm_share: int) -> RDD:
     """The pieces of every document's output, each document's together and in order."""
     pieces = docs.select("doc_id", "text").rdd.zipWithUniqueId().flatMap(
         lambda numbered: _pieces(numbered[1], numbered[0][0], numbered[0][1] or "", seed, rate, spm_share))
-    return pieces.repartitionAndSortWithinPartitions(_width(docs), _by_row)
+    return pieces.repartitionAndSortWithinPartitions(partitions_for(docs), _by_row)
 
 
 def output_pieces(docs: DataFrame, seed: int = 7, rate: int = 100, spm_share: int = 50) -> DataFrame:
@@ -127,5 +131,5 @@ def fill_in_middle(docs: DataFrame, seed: int = 7, rate: int = 100, spm_share: i
     """
     outputs = _assembled(docs, seed, rate, spm_share).mapPartitions(_digest_outputs, preservesPartitioning=True)
     # Documents already lie together, so this sort moves nothing between partitions.
-    restored = outputs.repartitionAndSortWithinPartitions(_width(docs), _by_row).mapPartitions(_digest_restored)
+    restored = outputs.repartitionAndSortWithinPartitions(outputs.getNumPartitions(), _by_row).mapPartitions(_digest_restored)
     return docs.sparkSession.createDataFrame(restored, RESULT.format(dict(docs.dtypes)["doc_id"]))
