@@ -14,6 +14,9 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
+from array import array
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 import numpy as np
@@ -26,7 +29,9 @@ from pyspark.sql import functions as F
 
 SPLIT_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
                  r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-REMEMBERED_PIECES = 400_000
+#: The same split for ASCII texts, where Python's own, faster expressions suffice.
+ASCII_PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+")
+REMEMBERED_PIECES = 300_000
 
 
 def read_ranks(path: str) -> list[bytes]:
@@ -85,12 +90,27 @@ class VocabularyHash:
         return held[1] if held is not None and held[0] == piece else None
 
 
-def merge_pairs(piece: bytes, rank_of) -> list[int]:
+class PartRanks(dict):
+    """Ranks of parts of pre-tokens, which come again and again; None for a part that is no token."""
+
+    def __init__(self, rank_of: Callable[[bytes], int | None]):
+        self.rank_of = rank_of
+
+    def __missing__(self, part: bytes) -> int | None:
+        if len(self) >= REMEMBERED_PIECES:
+            self.clear()
+        rank = self.rank_of(part)
+        if len(part) <= 64:
+            self[part] = rank
+        return rank
+
+
+def merge_pairs(piece: bytes, ranks: Mapping[bytes, int | None]) -> list[int]:
     """Ids of a pre-token: join the neighbouring pair of lowest rank, leftmost first, until none is a token."""
     n = len(piece)
     end = list(range(1, n + 1))  # a part is piece[start:end[start]]; the next part starts at its end
     before = list(range(-1, n))
-    heap = [(r, i, i + 2) for i in range(n - 1) if (r := rank_of(piece[i:i + 2])) is not None]
+    heap = [(r, i, i + 2) for i in range(n - 1) if (r := ranks[piece[i:i + 2]]) is not None]
     heapq.heapify(heap)
     while heap:
         _, start, stop = heapq.heappop(heap)
@@ -100,59 +120,56 @@ def merge_pairs(piece: bytes, rank_of) -> list[int]:
         end[start], end[middle] = stop, -1
         if stop < n:
             before[stop] = start
-            if (r := rank_of(piece[start:end[stop]])) is not None:
+            if (r := ranks[piece[start:end[stop]]]) is not None:
                 heapq.heappush(heap, (r, start, end[stop]))
-        if start and (r := rank_of(piece[before[start]:stop])) is not None:
+        if start and (r := ranks[piece[before[start]:stop]]) is not None:
             heapq.heappush(heap, (r, before[start], stop))
     ids, start = [], 0
     while start < n:
-        ids.append(rank_of(piece[start:end[start]]))
+        ids.append(ranks[piece[start:end[start]]])
         start = end[start]
     return ids
 
 
 class Codec:
-    """Encodes and decodes single texts with one vocabulary."""
+    """Encodes and decodes single texts with one vocabulary.
 
-    def __init__(self, tokens: list[bytes], pattern: str = SPLIT_PATTERN):
+    The ids of pre-tokens are remembered in two generations: when the younger is
+    full it becomes the older, and what is still in use moves up again.
+    """
+
+    def __init__(self, tokens: list[bytes]):
         self.tokens = tokens
-        self.split = regex.compile(pattern).findall
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.split_ascii = re.compile(ASCII_PATTERN, re.ASCII).findall
         self.packed: dict[str, bytes] = {}
-        self.ranks: dict[bytes, int | None] = {}
+        self.older: dict[str, bytes] = {}
 
     @cached_property
     def hash(self) -> VocabularyHash:
         return VocabularyHash(self.tokens)
 
-    def rank(self, part: bytes) -> int | None:
-        """``VocabularyHash.rank`` for parts of pre-tokens, which come again and again."""
-        rank = self.ranks.get(part, -1)
-        if rank == -1:
-            if len(self.ranks) >= REMEMBERED_PIECES:
-                self.ranks.clear()
-            rank = self.hash.rank(part)
-            if len(part) <= 64:
-                self.ranks[part] = rank
-        return rank
+    @cached_property
+    def ranks(self) -> PartRanks:
+        return PartRanks(self.hash.rank)
 
     def _pack(self, piece: str) -> bytes:
         raw = piece.encode()
         rank = self.hash.rank(raw)
-        ids = merge_pairs(raw, self.rank) if rank is None else [rank]
-        return np.array(ids, "<u4").tobytes()
+        return array("I", merge_pairs(raw, self.ranks) if rank is None else [rank]).tobytes()
+
+    def _recall(self, piece: str) -> bytes:
+        ids = self.older.get(piece) or self._pack(piece)
+        if len(piece) <= 64:
+            self.packed[piece] = ids
+        return ids
 
     def encode(self, text: str | None) -> bytes:
-        packed, out = self.packed, []
-        for piece in self.split(text or ""):
-            ids = packed.get(piece)
-            if ids is None:
-                ids = self._pack(piece)
-                if len(packed) >= REMEMBERED_PIECES:
-                    packed.clear()
-                if len(piece) <= 64:
-                    packed[piece] = ids
-            out.append(ids)
-        return b"".join(out)
+        text = text or ""
+        if len(self.packed) >= REMEMBERED_PIECES:
+            self.older, self.packed = self.packed, {}
+        known, recall = self.packed.get, self._recall
+        return b"".join([known(piece) or recall(piece) for piece in (self.split_ascii if text.isascii() else self.split)(text)])
 
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.tokens.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
