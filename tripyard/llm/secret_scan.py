@@ -17,7 +17,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripyard.operators.lookups import broadcast_if_small
 from tripyard.session import scratch_path
 
 KEY_PREFIX = r"(?:A[KS]IA|AIza|gh[opsur]_|github_pat_|glpat-|xox[abeprs]-|[sr]k_live_|sk-|npm_|hf_)"
@@ -62,20 +61,21 @@ def _letter_runs(candidate: Column) -> Column:
     return F.array_distinct(F.regexp_extract_all(F.lower(candidate), F.lit("[a-z]{3,}"), F.lit(0)))
 
 
-def word_coverage(found: DataFrame, docs: DataFrame) -> DataFrame:
-    """``found`` with ``word_coverage``: the share of a candidate's characters in words the corpus uses.
+def corpus_words(docs: DataFrame) -> DataFrame:
+    """The dictionary: every word of three or more letters once, stored for training and scanning alike.
 
-    The dictionary is the whole corpus without its candidates, which would find
-    themselves.  It is looked up only for the letter runs that candidates hold, so
-    just those words cross the shuffle.
+    Candidates are left out, as they would find themselves.
     """
-    runs = found.select(F.explode(_letter_runs(F.col("candidate"))).alias("word")).distinct()
-    used = (docs.select(F.explode(F.split(F.lower(F.regexp_replace("text", CANDIDATE, " ")), r"[^a-z]+")).alias("word"))
-            .join(broadcast_if_small(runs), "word", "left_semi").distinct())
+    words = F.split(F.lower(F.regexp_replace("text", CANDIDATE, " ")), "[^a-z]+")
+    found = docs.select(F.explode(F.array_distinct(words)).alias("word")).where(F.char_length("word") > 2).distinct()
+    return _stored(found, "corpus_words")
+
+
+def word_coverage(found: DataFrame, words: DataFrame) -> DataFrame:
+    """``found`` with ``word_coverage``: the share of a candidate's characters in words of the dictionary."""
     covered = (found.select("candidate").distinct()
                .select("candidate", F.explode(_letter_runs(F.col("candidate"))).alias("word"))
-               .join(broadcast_if_small(used), "word").groupBy("candidate")
-               .agg(F.sum(F.char_length("word")).alias("letters")))
+               .join(words, "word").groupBy("candidate").agg(F.sum(F.char_length("word")).alias("letters")))
     return (found.join(covered, "candidate", "left")
             .withColumn("word_coverage", F.coalesce(F.col("letters"), F.lit(0)) / F.char_length("candidate")).drop("letters"))
 
@@ -98,30 +98,33 @@ def with_features(found: DataFrame) -> DataFrame:
     })
 
 
-def train(findings: DataFrame, docs: DataFrame, rows: int = TRAINING_FINDINGS, seed: int = 5) -> PipelineModel:
-    """Fit the forest on at most ``rows`` labelled findings.
+def train(findings: DataFrame, words: DataFrame, rows: int = TRAINING_FINDINGS, seed: int = 5) -> PipelineModel | None:
+    """Fit the forest on at most ``rows`` labelled findings; None if there are none.
 
     ``findings`` has ``before``, ``candidate`` and ``is_secret`` (1 or 0); rows
-    with a null candidate or label are not labelled.  ``docs`` is the corpus
-    whose words make the dictionary.
+    with a null candidate or label are not labelled.  ``words`` is the dictionary
+    from :func:`corpus_words`.
     """
-    labelled = (findings.select("before", "candidate", F.col("is_secret").cast("double").alias("is_secret"))
-                .dropna(subset=["candidate", "is_secret"]).orderBy(F.xxhash64("candidate", "before")).limit(rows))
+    labelled = _stored(findings.select("before", "candidate", F.col("is_secret").cast("double").alias("is_secret"))
+                       .dropna(subset=["candidate", "is_secret"]).orderBy(F.xxhash64("candidate", "before")).limit(rows), "findings")
+    if labelled.isEmpty():
+        return None
     forest = RandomForestClassifier(labelCol="is_secret", numTrees=24, maxDepth=6, seed=seed,
                                     featureSubsetStrategy="sqrt")
-    examples = _stored(with_features(word_coverage(_stored(labelled, "findings"), docs)), "finding_features")
+    examples = _stored(with_features(word_coverage(labelled, words)), "finding_features")
     return Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), forest]).fit(examples)
 
 
-def scan(docs: DataFrame, model: PipelineModel, threshold: float = 0.5) -> DataFrame:
-    """Every candidate of ``docs`` with its ``probability`` and the verdict ``is_secret``.
+def scan(docs: DataFrame, model: PipelineModel | None, words: DataFrame, threshold: float = 0.5) -> DataFrame:
+    """Every candidate of ``docs`` with its ``probability`` and the verdict ``is_secret``; null without a model.
 
     The secret itself is not returned, only its place, length and digest.  Null
     and empty texts have no candidates; rows of repeated documents are scanned
     like any other.
     """
-    scored = model.transform(with_features(word_coverage(_stored(candidates(docs), "candidates"), docs)))
-    probability = vector_to_array("probability")[1]
-    return scored.select("doc_id", "finding_no", "start", F.char_length("candidate").alias("length"),
-                         F.sha2("candidate", 256).alias("candidate_sha256"), probability.alias("probability"),
-                         (probability >= threshold).alias("is_secret"))
+    found = with_features(word_coverage(_stored(candidates(docs), "candidates"), words))
+    probability = vector_to_array("probability")[1] if model else F.lit(None).cast("double")
+    return (model.transform(found) if model else found).select(
+        "doc_id", "finding_no", "start", F.char_length("candidate").alias("length"),
+        F.sha2("candidate", 256).alias("candidate_sha256"), probability.alias("probability"),
+        (probability >= threshold).alias("is_secret"))
