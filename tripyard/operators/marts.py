@@ -105,12 +105,16 @@ def yearly_totals(m: DataFrame) -> DataFrame:
 
 
 def yearly_analysis(m: DataFrame) -> DataFrame:
-    """Yearly totals with revenue growth over the previous row's year.
+    """Yearly totals with revenue growth over the previous row's year."""
+    return with_yearly_growth(yearly_totals(m))
+
+
+def with_yearly_growth(totals: DataFrame) -> DataFrame:
+    """Add yoy_growth to yearly totals.
 
     The growth window has no partition key, which is safe: it runs over one
     row per year after the aggregate.
     """
-    totals = yearly_totals(m)
     # Narrow decimals keep 18 exact places in the quotient before the one rounding.
     money = T.DecimalType(20, 2)
     prev = F.lag(F.col("total_revenue").cast(money)).over(Window.orderBy("year"))

@@ -427,3 +427,14 @@ SELECT trip_id, pulocationid, dolocationid, {_as_decimal('dist_c', 2, 10)}, dur,
   CAST(typical_c / 100 AS DECIMAL(11,3))
 FROM m JOIN t USING (pulocationid, dolocationid) WHERE speed_c > 3 * typical_c
 """
+
+
+TRIPS_UNDER_WAY_SQL = f"""
+WITH c AS ({CLEAN_TRIPS_SQL}),
+days AS (SELECT CAST(min(m) || '-01' AS TIMESTAMP) AS opening, CAST(max(m) || '-01' AS TIMESTAMP) + INTERVAL 1 MONTH AS closing
+         FROM (SELECT nullif(regexp_extract(filename, '\\d{{4}}-\\d{{2}}'), '') AS m FROM trip_records)),
+spans AS (SELECT greatest(date_trunc('minute', tpep_pickup_datetime), opening) AS a,
+                 least(date_trunc('minute', tpep_dropoff_datetime), closing - INTERVAL 1 MINUTE) AS b FROM c, days)
+SELECT minute, count(*) AS trips_under_way
+FROM (SELECT unnest(generate_series(a, b, INTERVAL 1 MINUTE)) AS minute FROM spans WHERE a <= b) GROUP BY minute
+"""

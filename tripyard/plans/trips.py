@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.operators import lookups, marts, metrics, staging, star, zone_activity
+from tripyard.operators import fleet, lookups, marts, metrics, staging, star, zone_activity
 from tripyard.session import scratch_path
 from tripyard.sinks.tables import materialize
 from tripyard.sources.tables import read_raw_trips, read_zones
@@ -195,3 +195,15 @@ def zone_speed_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     m = materialize(spark, m, scratch_path(spark, "trip_speeds"))
     typical = materialize(spark, zone_activity.typical_speeds(m), scratch_path(spark, "typical_speeds"))
     return zone_activity.zone_speed_outliers(m, typical)
+
+
+def trips_under_way(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The calendar spans the months that the landed files are named after."""
+    first, last = zone_activity.covered_days(read_raw_trips(spark, tables_dir))
+    return fleet.trips_under_way(_clean(spark, tables_dir), first, last)
+
+
+def cab_waiting_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The columns needed are stored once, as the trips are worked through twice."""
+    trips = _clean(spark, tables_dir).select("trip_id", "pulocationid", "dolocationid", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+    return fleet.cab_waiting_times(materialize(spark, trips, scratch_path(spark, "trip_ends")))
