@@ -152,3 +152,11 @@ def test_duplicate_finder_two_steps_equal_full_grouping(spark):
         raw, staging.duplicate_candidates(raw)).collect())
     assert full == two_step == [(1, 2, "yellow_tripdata_2025-01.parquet"), (3, 2, "yellow_tripdata_2025-01.parquet"),
                                 (5, 2, "yellow_tripdata_2025-01.parquet"), (7, 3, "yellow_tripdata_2025-01.parquet")]
+
+
+def test_large_whole_numbers_stay_exact(spark):
+    large = 2 ** 53 + 1
+    values = {f.name: 1.0 if f.dataType.typeName() == "double" else "f" if f.dataType.typeName() == "string" else large
+              for f in RAW_TRIPS.fields} | {"tpep_pickup_datetime": 0, "tpep_dropoff_datetime": 10 ** 9}
+    row = staging.clean_trips(spark.createDataFrame([tuple(values[f.name] for f in RAW_TRIPS.fields)], RAW_TRIPS)).first()
+    assert {row[c] for c in ("trip_id", "vendorid", "pulocationid", "dolocationid", "payment_type")} == {large}

@@ -1,6 +1,8 @@
 """Link extraction, file names, ledger transitions and schema drift."""
 
 import datetime as dt
+from html import unescape
+from html.entities import html5
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,3 +185,9 @@ def test_odd_anchors_match_an_html_parser(spark):
     for r in found.orderBy("page_id", "position").collect():
         got[r["page_id"]].append(r["href"])
     assert got == {i: _anchors_by_html_parser(html, title, [2024]) for i, _, html in rows}
+
+
+def test_every_entity_name_decodes_as_in_python(spark):
+    texts = [f"a&{name}b" for name in html5] + ["&notit;", "&copycat", "&nosuch;", "?a=1&amp;b=2&c=3", "&#65;&#x42;", "&", "&;"]
+    decoded = spark.createDataFrame([(t,) for t in texts], "t string").select("t", links.decode_entities(F.col("t"))).collect()
+    assert {t: d for t, d in decoded} == {t: unescape(t) for t in texts}

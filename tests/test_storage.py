@@ -5,8 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tripyard.plans import loading
 from tripyard.plans.raw_load import load_landed_files
-from tripyard.schemas import RAW_TRIPS, SOURCE_TRIP_FIELDS
+from tripyard.schemas import LEDGER, RAW_TRIPS, SOURCE_TRIP_FIELDS
 from tripyard.sinks.upsert import MergeError, upsert_by_key
 from tripyard.streaming import file_ingest
 from tripyard.streaming import trips as stream
@@ -214,3 +215,33 @@ def test_trip_stream_reads_its_table_alone(spark, scratch):
     spark.createDataFrame([tuple(None for _ in RAW_TRIPS.fields)], RAW_TRIPS).write.parquet(
         os.path.join(scratch, "trip_records_backup.parquet"))
     assert streaming_clean_trips(spark, scratch).count() == 0
+
+
+def test_interrupted_load_ends_with_true_counts_and_an_empty_landing_area(spark, scratch, monkeypatch):
+    landing, archive = f"{scratch}/landing", f"{scratch}/archive"
+    _land(spark, _source_rows(spark, 12), landing, "f1.parquet")
+    ledger = spark.createDataFrame([(None, "f1.parquet", None, None, 0, "STAGED", None)], LEDGER)
+
+    def run(before, name):
+        loading.load_pending_files(spark, before, landing, f"{scratch}/raw", f"{scratch}/ranges", f"{scratch}/{name}", archive_dir=archive)
+        return spark.read.schema(LEDGER).parquet(f"{scratch}/{name}")
+
+    def stop(*_, **__):
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:  # after the rows are written, before the ledger is
+        patch.setattr(loading.led, "record_load_outcomes", stop)
+        with pytest.raises(RuntimeError):
+            run(ledger, "first")
+    ids = {r["trip_id"] for r in spark.read.parquet(f"{scratch}/raw").collect()}
+    with monkeypatch.context() as patch:  # after the ledger is written, before the file moves
+        patch.setattr(loading, "archive_files", lambda *a, **k: None if k else stop())
+        with pytest.raises(RuntimeError):
+            run(ledger, "second")
+    recorded = spark.read.schema(LEDGER).parquet(f"{scratch}/second")
+    assert [(r["rows_loaded"], r["load_status"]) for r in recorded.collect()] == [(12, "SUCCESS")]
+    assert "f1.parquet" in os.listdir(landing)
+    after = run(recorded, "third")
+    assert [(r["rows_loaded"], r["load_status"]) for r in after.collect()] == [(12, "SUCCESS")]
+    assert "f1.parquet" not in os.listdir(landing) and "f1.parquet" in os.listdir(archive)
+    assert {r["trip_id"] for r in spark.read.parquet(f"{scratch}/raw").collect()} == ids and len(ids) == 12

@@ -12,7 +12,7 @@ task and no shuffle is needed.
 from __future__ import annotations
 
 import datetime as _dt
-from html.entities import name2codepoint
+from html.entities import html5
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,10 @@ _HIDDEN = r"(?is)<!--.*?(?:-->|$)|<script\b.*?(?:</script\s*>|$)|<style\b.*?(?:<
 # Possessive groups: a tag is read once from left to right, however long it is.
 _TAG = r"""<[A-Za-z][^>"']*+(?:(?:"[^"]*+"|'[^']*+')[^>"']*+)*+>"""
 _ATTRIBUTE = r"""([^\s"'>/=]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^\s"'>]++)))?+"""
-_ENTITY = r"&(#[0-9]{1,7}+;?|#[xX][0-9a-fA-F]{1,6}+;?|[A-Za-z][A-Za-z0-9]*+;)"
+_ENTITY = r"&(#[0-9]{1,7}+;?|#[xX][0-9a-fA-F]{1,6}+;?|[A-Za-z][A-Za-z0-9]*+;?)"
+# Some names also count without their semicolon, even at the start of a longer word.
+_OPEN_NAMES = sorted((name for name in html5 if not name.endswith(";")), key=lambda name: (-len(name), name))
+_OPEN_ENTITY = f"^({'|'.join(_OPEN_NAMES)})(.*)$"
 
 
 def _attr(tag: Column, name: str) -> Column:
@@ -36,13 +39,17 @@ def _attr(tag: Column, name: str) -> Column:
 
 def _character(entity: Column) -> Column:
     """The character that a reference (without its ampersand) stands for; unknown names stay as written."""
-    names = F.create_map(*(F.lit(x) for name, code in sorted(name2codepoint.items()) for x in (name, chr(code))),
-                         F.lit("apos"), F.lit("'"))
+    # The map is searched from its start, where the usual ones are.
+    names = {name: html5[name] for name in ("amp;", "quot;", "lt;", "gt;", "apos;", "nbsp;")} | html5
+    characters = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    opening, rest = (F.regexp_extract(entity, _OPEN_ENTITY, i) for i in (1, 2))
+    named = F.coalesce(F.try_element_at(characters, entity), F.concat(F.try_element_at(characters, opening), rest),
+                       F.concat(F.lit("&"), entity))
     body = F.rtrim(entity, F.lit(";"))
     is_hex = F.lower(body).startswith("#x")
     code = F.when(is_hex, F.conv(F.substr(body, F.lit(3)), 16, 16)).otherwise(F.conv(F.substr(body, F.lit(2)), 10, 16))
     return (F.when(body.startswith("#"), F.decode(F.unhex(F.lpad(code, 8, "0")), "UTF-32"))
-            .otherwise(F.coalesce(F.try_element_at(names, body), F.concat(F.lit("&"), entity))))
+            .otherwise(named))
 
 
 def decode_entities(s: Column) -> Column:

@@ -169,13 +169,13 @@ class ForeignKeyRule:
     column: str
     parent: DataFrame = field(compare=False)
     parent_field: str = "id"
-    check: str = "relationships"
+    check: str = "foreign_key"
 
 
 @dataclass(frozen=True)
 class RowCountRule:
     expected: int
-    column: str = "*"
+    column: str | None = None
     check: str = "row_count"
 
 
@@ -227,7 +227,7 @@ def quality_report(table_name: str, df: DataFrame, rules: list) -> DataFrame:
         found = orphans.groupBy("column_name").agg(F.sum("rows").alias("failures"))
         declared = df.sparkSession.createDataFrame([(r.column,) for r in keys], "column_name string")
         parts.append(declared.join(found, "column_name", "left").select(
-            F.lit(table_name).alias("table_name"), "column_name", F.lit("relationships").alias("check"),
+            F.lit(table_name).alias("table_name"), "column_name", F.lit("foreign_key").alias("check"),
             F.coalesce(F.col("failures"), F.lit(0)).cast("long").alias("failures"),
             F.coalesce(F.col("failures") == 0, F.lit(True)).alias("passed")))
     uniques = [r.column for r in rules if isinstance(r, UniqueRule)]
@@ -242,7 +242,7 @@ def quality_report(table_name: str, df: DataFrame, rules: list) -> DataFrame:
         else:
             continue
         parts.append(failures.select(
-            F.lit(table_name).alias("table_name"), F.lit(r.column).alias("column_name"),
+            F.lit(table_name).alias("table_name"), F.lit(r.column).cast("string").alias("column_name"),
             F.lit(r.check).alias("check"), F.col("failures").cast("long").alias("failures"),
             (F.col("failures") == 0).alias("passed")))
     out = parts[0]

@@ -62,16 +62,16 @@ def typed_trip_columns() -> list[Column]:
     flag = F.col("store_and_fwd_flag")
     return [
         F.col("trip_id").cast("long").alias("trip_id"),
-        double_to_whole(F.col("vendorid").cast("double")).alias("vendorid"),
+        F.col("vendorid").cast("long").alias("vendorid"),
         micros_to_ntz(PICKUP).alias(PICKUP),
         micros_to_ntz(DROPOFF).alias(DROPOFF),
         double_to_whole(F.col("passenger_count").cast("double")).alias("passenger_count"),
         double_to_money(F.col("trip_distance").cast("double"), "trip_distance").alias("trip_distance"),
         double_to_whole(F.col("ratecodeid").cast("double")).alias("ratecodeid"),
         F.when(flag == "Y", F.lit(True)).when(flag == "N", F.lit(False)).alias("store_and_fwd_flag"),
-        double_to_whole(F.col("pulocationid").cast("double")).alias("pulocationid"),
-        double_to_whole(F.col("dolocationid").cast("double")).alias("dolocationid"),
-        double_to_whole(F.col("payment_type").cast("double")).alias("payment_type"),
+        F.col("pulocationid").cast("long").alias("pulocationid"),
+        F.col("dolocationid").cast("long").alias("dolocationid"),
+        F.col("payment_type").cast("long").alias("payment_type"),
         *[double_to_money(F.col(c).cast("double"), c).alias(c) for c in AMOUNT_COLUMNS],
     ]
 

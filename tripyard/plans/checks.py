@@ -112,11 +112,11 @@ def warehouse_report(raw: DataFrame, zones: DataFrame, clean: DataFrame, m: Data
     Uniqueness and key rules read their relation again, so pass stored tables.
     """
     reports = [
-        q.quality_report("yellow_taxi_trips_raw", raw, dt.raw_rules()),
-        q.quality_report("taxi_zone_lookup", zones, dt.zone_seed_rules()),
-        q.quality_report("taxi_zone_stg", zones, dt.zone_staging_rules()),
-        q.quality_report("yellow_taxi_trips_stg", clean, dt.clean_trip_rules()),
-        q.quality_report("int_trip_metrics", m, dt.metric_rules()),
+        q.quality_report("raw_trips", raw, dt.raw_rules()),
+        q.quality_report("zone_seed", zones, dt.zone_seed_rules()),
+        q.quality_report("zone_staging", zones, dt.zone_staging_rules()),
+        q.quality_report("clean_trips", clean, dt.clean_trip_rules()),
+        q.quality_report("trip_metrics", m, dt.metric_rules()),
         q.quality_report("dim_date", dates, dt.dim_date_rules()),
         q.quality_report("dim_time", times, dt.dim_time_rules()),
         q.quality_report("dim_locations", locations, dt.dim_locations_rules()),
@@ -127,7 +127,7 @@ def warehouse_report(raw: DataFrame, zones: DataFrame, clean: DataFrame, m: Data
 
 
 def run_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All declared tests over the twenty built relations, one row per check.
+    """Store and return the report of all declared tests over the twenty built relations, one row per check.
 
     Trips are cleaned and measured once, into one stored table that clean
     trips, the fact, the dimensions and the marts all read by column.  The
@@ -144,4 +144,5 @@ def run_data_tests(spark: SparkSession, tables_dir: str) -> DataFrame:
     with ThreadPoolExecutor(len(small)) as pool:
         stored = dict(zip(small, pool.map(lambda name: materialize(spark, small[name], f"{folder}/{name}"), small)))
     dates, times, locations = (stored.pop(name) for name in ("dim_date", "dim_time", "dim_locations"))
-    return warehouse_report(raw, zones, clean, m, dates, times, locations, star.fact_trips(clean), stored)
+    report = warehouse_report(raw, zones, clean, m, dates, times, locations, star.fact_trips(clean), stored)
+    return materialize(spark, report, f"{folder}/test_results")

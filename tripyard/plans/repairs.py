@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from tripyard.operators import ledger as led
 from tripyard.operators import marts, staging, star
 from tripyard.plans import builds, checks
-from tripyard.plans.raw_load import load_landed_files, raw_id_floor, read_widened, write_raw
-from tripyard.schemas import CLEAN_TRIPS, RAW_TRIPS, STAGED
+from tripyard.plans.raw_load import archive_files, load_landed_files, raw_id_floor, read_widened, write_raw
+from tripyard.schemas import CLEAN_TRIPS, RAW_TRIPS, STAGED, SUCCESS
 from tripyard.session import scratch_path
 from tripyard.sinks.tables import materialize, read_or_empty, replace_table, write_table
 from tripyard.sinks.upsert import upsert_by_key
@@ -73,13 +73,16 @@ def reload_files(spark: SparkSession, warehouse: str, landing_dir: str, names: l
     unfinished = read_or_empty(spark, noted, ids.schema)
     replaced = replace_table(spark, ids.union(unfinished).distinct(), noted, scratch_path(spark, "replaced_trips"))
     outcomes = load_landed_files(spark, landing_dir, names, raw_path, f"{warehouse}/id_ranges",
-                                 raw_id_floor(spark, raw_path), archive_dir)
+                                 raw_id_floor(spark, raw_path))
     now = read_raw(spark, warehouse).filter(F.col("filename").isin(*names))
     clean, _ = replace_trips(spark, warehouse, replaced, staging.clean_trips(now))
     pending = ledger.withColumn("load_status", F.when(F.col("file_name").isin(*names), F.lit(STAGED))
                                 .otherwise(F.col("load_status")))
     materialize(spark, led.record_load_outcomes(pending, outcomes), ledger_out)
     write_table(spark.createDataFrame([], ids.schema), noted)
+    if archive_dir:
+        loaded = outcomes.filter(F.col("load_status") == SUCCESS).select("file_name").collect()
+        archive_files(spark, landing_dir, [r["file_name"] for r in loaded], archive_dir)
     return clean
 
 

@@ -21,7 +21,6 @@ from tripyard.plans.raw_load import archive_files, load_landed_files
 from tripyard.schemas import RAW_TRIPS, SUCCESS
 from tripyard.session import scratch_path
 from tripyard.sinks.tables import read_or_empty, replace_table
-from tripyard.sources.landing import list_landed_files
 
 # The binary-file source's fixed columns; only ``path`` is selected.
 BINARY_FILE = T.StructType([
@@ -74,8 +73,7 @@ def ingest_new_files(spark: SparkSession, landing_dir: str, raw_path: str, range
     query.awaitTermination()
     if archive_dir:
         loaded = read_or_empty(spark, ledger_path, STREAM_LEDGER).filter(F.col("load_status") == SUCCESS)
-        here = list_landed_files(spark, landing_dir).join(loaded, "file_name", "left_semi")
-        archive_files(spark, [r["path"] for r in here.select("path").collect()], archive_dir)
+        archive_files(spark, landing_dir, [r["file_name"] for r in loaded.select("file_name").collect()], archive_dir)
 
 
 def loaded_rows_per_file(spark: SparkSession, raw_path: str) -> DataFrame:
