@@ -59,3 +59,13 @@ SELECT c.file_name, u.u_name, 'spelling', c.column_name FROM c JOIN u USING (k)
 UNION ALL
 SELECT c.file_name, u.u_name, 'type', c.type FROM c JOIN u USING (k) WHERE c.type IS DISTINCT FROM u.u_type
 """
+
+# Months due 30 days after their end, in UTC, whose first registration isn't earlier.
+MISSING_FILE_ALERTS_SQL = """
+WITH m AS (SELECT CAST(unnest(generate_series(DATE '2023-01-01', DATE '2026-02-01', INTERVAL 1 MONTH)) AS DATE) AS month),
+d AS (SELECT month, timezone('UTC', CAST(month + INTERVAL 1 MONTH + INTERVAL 30 DAY AS TIMESTAMP)) AS due_at FROM m),
+a AS (SELECT year, month, min(load_timestamp) AS arrived_at FROM file_ledger
+      WHERE load_timestamp <= TIMESTAMPTZ '2026-03-01 00:00:00+00' GROUP BY ALL)
+SELECT d.month, due_at, arrived_at FROM d LEFT JOIN a ON a.year = year(d.month) AND a.month = month(d.month)
+WHERE due_at <= TIMESTAMPTZ '2026-03-01 00:00:00+00' AND (arrived_at IS NULL OR arrived_at >= due_at)
+"""
