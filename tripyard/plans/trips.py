@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.operators import fleet, lookups, marts, metrics, staging, star, zone_activity
+from tripyard.operators import file_drift, fleet, level_shifts, lookups, marts, metrics, staging, star, zone_activity
 from tripyard.session import scratch_path
 from tripyard.sinks.tables import materialize
 from tripyard.sources.tables import read_raw_trips, read_zones
@@ -207,3 +207,13 @@ def cab_waiting_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The columns needed are stored once, as the trips are worked through twice."""
     trips = _clean(spark, tables_dir).select("trip_id", "pulocationid", "dolocationid", "tpep_pickup_datetime", "tpep_dropoff_datetime")
     return fleet.cab_waiting_times(materialize(spark, trips, scratch_path(spark, "trip_ends")))
+
+
+def file_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Summaries are stored per file first, as a monthly run keeps them."""
+    summaries = file_drift.store_summaries(spark, read_raw_trips(spark, tables_dir), scratch_path(spark, "file_summaries"))
+    return file_drift.drift_report(summaries)
+
+
+def demand_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return level_shifts.demand_level_shifts(zone_daily_demand(spark, tables_dir))
