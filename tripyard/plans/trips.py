@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripyard.operators import file_drift, fleet, level_shifts, lookups, marts, metrics, staging, star, zone_activity
+from tripyard.operators import column_rules, file_drift, fleet, level_shifts, lookups, marts, metrics, staging, star, zone_activity
 from tripyard.session import scratch_path
 from tripyard.sinks.tables import materialize
 from tripyard.sources.tables import read_raw_trips, read_zones
@@ -217,3 +217,11 @@ def file_drift_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def demand_level_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return level_shifts.demand_level_shifts(zone_daily_demand(spark, tables_dir))
+
+
+#: Codes, zones and file names, from which rules on other columns may follow.
+RULE_GIVENS = ["vendorid", "passenger_count", "ratecodeid", "store_and_fwd_flag", "pulocationid", "dolocationid", "payment_type", "filename"]
+
+
+def discover_column_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return column_rules.discover_rules(spark, read_raw_trips(spark, tables_dir).drop("trip_id"), RULE_GIVENS)
