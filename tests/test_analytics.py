@@ -143,3 +143,11 @@ def test_forecast_beats_flat_mean_on_held_out_months(spark, data_root):
         flat += sum(abs(mean - counts.get(d, 0)) for d in forecast)
     m.unpersist()
     assert ours < flat
+
+
+def test_no_trips_give_no_analytics(spark, tables, scratch):
+    for name in ("trip_records", "zone_lookup"):
+        table = spark.read.parquet(f"{tables}/{name}.parquet")
+        (table.limit(0) if name == "trip_records" else table).write.parquet(f"{scratch}/{name}.parquet")
+    for job in (analytics.zone_flow_rank, analytics.trip_duration_model, analytics.daily_demand_forecast):
+        assert job(spark, scratch).count() == 0

@@ -10,7 +10,7 @@ Lineage is cut with reliable checkpoints in the cluster's checkpoint folder.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators.lookups import BROADCAST_MAX_ROWS
@@ -33,27 +33,27 @@ def weighted_pagerank(spark: SparkSession, edges: DataFrame, nodes: DataFrame, d
     in blocks of ``block``; the last two steps of a block are checkpointed
     and iteration stops when one step changes the ranks by less than ``tol``
     in L1, which bounds the remaining error by tol·d/(1-d).
+
+    Dangling nodes pass their rank to all nodes alike, as the constant term does.
+    Leaving them out only scales the ranks, so no step sums over all nodes: one
+    sum at the end scales them back.  Without nodes there are no ranks.
     """
     checkpoint_root(spark)
     n = nodes.count()
+    if not n:
+        return nodes.select("node", F.lit(None).cast("double").alias("rank"))
     out = edges.groupBy("src").agg(F.sum("weight").alias("out_w"))
     norm = (edges.join(out, "src").select("src", "dst", (F.col("weight") / F.col("out_w")).alias("p"))
             .checkpoint())
     # The rank vector has one row per node; ship it to the edges when the
     # node count is within the broadcast bound, else shuffle-join.
     ship = F.broadcast if n <= BROADCAST_MAX_ROWS else (lambda df: df)
-    # The mass passed along edges is summed over the node set (one row per
-    # zone), which also yields the dangling and teleport share.
-    all_nodes = Window.partitionBy()
 
     def advance(ranks: DataFrame) -> DataFrame:
         passed = (norm.join(ship(ranks.withColumnRenamed("node", "src")), "src")
                   .groupBy(F.col("dst").alias("node")).agg(F.sum(F.col("p") * F.col("rank")).alias("c")))
-        c = F.coalesce(F.col("c"), F.lit(0.0))
-        return (nodes.join(passed, "node", "left")
-                .select("node", (F.lit(damping) * c
-                                 + (F.lit(1.0) - F.lit(damping) * F.sum(c).over(all_nodes)) / F.lit(n))
-                        .alias("rank")))
+        rank = (1 - damping) / n + damping * F.coalesce(F.col("c"), F.lit(0.0))
+        return nodes.join(passed, "node", "left").select("node", rank.alias("rank"))
 
     ranks = nodes.select("node", F.lit(1.0 / n).alias("rank")).checkpoint()
     for _ in range(max_blocks):
@@ -64,7 +64,8 @@ def weighted_pagerank(spark: SparkSession, edges: DataFrame, nodes: DataFrame, d
         delta = (ranks.join(before.withColumnRenamed("rank", "old"), "node")
                  .agg(F.sum(F.abs(F.col("rank") - F.col("old")))).first()[0])
         if delta < tol:
-            return ranks
+            total = ranks.agg(F.sum("rank")).first()[0]
+            return ranks.select("node", (F.col("rank") / total).alias("rank"))
     raise RuntimeError(f"ranks still change by {delta} after {max_blocks * block} steps")
 
 
