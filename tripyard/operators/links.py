@@ -41,7 +41,8 @@ def _character(entity: Column) -> Column:
     """The character that a reference (without its ampersand) stands for; unknown names stay as written."""
     # The map is searched from its start, where the usual ones are.
     names = {name: html5[name] for name in ("amp;", "quot;", "lt;", "gt;", "apos;", "nbsp;")} | html5
-    characters = F.create_map(*(F.lit(x) for pair in names.items() for x in pair))
+    # One text instead of thousands of literals keeps planning short; it is turned into a map once.
+    characters = F.str_to_map(F.lit("\x01".join("\x02".join(pair) for pair in names.items())), F.lit("\x01"), F.lit("\x02"))
     opening, rest = (F.regexp_extract(entity, _OPEN_ENTITY, i) for i in (1, 2))
     named = F.coalesce(F.try_element_at(characters, entity), F.concat(F.try_element_at(characters, opening), rest),
                        F.concat(F.lit("&"), entity))
