@@ -110,6 +110,40 @@ def test_index_of_a_long_block_does_not_depend_on_its_surroundings():
         assert set(alone) <= one & other
 
 
+def test_repeated_and_moved_blocks_match_brute_force(spark):
+    """Every line with text inside a common block of 80 characters goes, wherever and however often the block occurs."""
+    random.seed(12)
+    pool = [f"{n} " + "x" * random.choice([3, 20, 45, 90]) for n in range(9)] + [""]
+    texts = [random.choices(pool, k=random.randint(0, 14)) for _ in range(60)]
+    passage = pool[:5] * 2
+    texts += [["a", *passage, "b"], ["c", *passage[3:8], "d", *passage[:4], "e", *passage], ["f"]]
+
+    def removed(later, earlier):
+        gone = set()
+        for i, j in ((i, j) for i in range(len(later)) for j in range(len(earlier))):
+            n = 0
+            while i + n < len(later) and j + n < len(earlier) and later[i + n] == earlier[j + n]:
+                n += 1
+            if sum(map(len, later[i:i + n])) >= 80:
+                gone.update(range(i, i + n))
+        return gone
+
+    docs = spark.createDataFrame([(i, "\n".join(t), "own") for i, t in enumerate(texts)], "doc_id bigint, text string, _removed string")
+    found = {r["doc_id"]: r for r in line_alignment.without_aligned_lines(docs).collect()}
+    for i, lines in enumerate(texts):
+        gone = set().union(*(removed(lines, t) for t in texts[:i]))
+        kept = [line for k, line in enumerate(lines) if line and k not in gone]
+        assert [line for line in found[i]["text"].split("\n") if line] == kept
+        assert found[i]["_removed"] == "own" and found[i]["n_removed"] <= len(gone)
+
+
+def test_texts_that_share_an_id_lose_only_their_own_lines(spark):
+    copied = "a line that is long enough to be a block of its own, as it has more than eighty characters"
+    rows = [(1, copied), (2, f"own\n{copied}\nend"), (2, "other\nwords\nend")]
+    found = line_alignment.without_aligned_lines(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {(r["text"], r["n_removed"]) for r in found} == {(copied, 0), ("own\nend", 1), ("other\nwords\nend", 0)}
+
+
 def test_patience_blocks_are_common_and_in_order():
     random.seed(8)
     for _ in range(300):

@@ -20,6 +20,7 @@ import pandas as pd
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tripyard.session import scratch_path
 
@@ -81,14 +82,8 @@ def patience_blocks(a: list, b: list) -> list[tuple[int, int, int]]:
     return blocks
 
 
-def common_lines(later: list, sizes: list, earlier: list, min_chars: int) -> list[int]:
-    """Positions in ``later`` of the aligned blocks that hold at least ``min_chars`` characters."""
-    return [i for start, _, length in patience_blocks(list(later), list(earlier))
-            if sum(sizes[start:start + length]) >= min_chars for i in range(start, start + length)]
-
-
-def index_keys(hashes: np.ndarray, sizes: np.ndarray, min_chars: int) -> np.ndarray:
-    """Distinct hashes of the lines with text, and of the shortest runs of ``min_chars`` from and up to each of them.
+def shortest_runs(hashes: np.ndarray, sizes: np.ndarray, min_chars: int) -> list[tuple[int, int]]:
+    """First and last lines of the shortest runs of ``min_chars`` from and up to each line with text.
 
     Every line of a block that is long enough lies in a run within that block.
     """
@@ -97,11 +92,48 @@ def index_keys(hashes: np.ndarray, sizes: np.ndarray, min_chars: int) -> np.ndar
     text = np.flatnonzero(hashes != BLANK)
     last = np.searchsorted(ends, starts[text] + min_chars)
     first = np.searchsorted(starts, ends[text] - min_chars, "right") - 1
-    runs = {(a, b) for a, b in zip(text.tolist(), last.tolist()) if a < b < len(ends)}
-    runs.update((a, b) for a, b in zip(first.tolist(), text.tolist()) if 0 <= a < b)
+    found = {(a, b) for a, b in zip(text.tolist(), last.tolist()) if b < len(ends)}
+    found.update((a, b) for a, b in zip(first.tolist(), text.tolist()) if a >= 0)
+    return sorted(found)
+
+
+def run_keys(hashes: np.ndarray, runs: list[tuple[int, int]]) -> list[int]:
     content = memoryview(np.ascontiguousarray(hashes, np.int64)).cast("B")
-    of_runs = [xxhash.xxh64_intdigest(content[8 * a:8 * b + 8]) - (1 << 63) for a, b in runs]
-    return np.unique(np.concatenate([hashes[text], np.array(of_runs, np.int64)]))
+    return [xxhash.xxh64_intdigest(content[8 * a:8 * b + 8]) - (1 << 63) for a, b in runs]
+
+
+def common_lines(later: np.ndarray, sizes: np.ndarray, earlier: np.ndarray, min_chars: int) -> list[int]:
+    """Positions in ``later`` of the blocks of at least ``min_chars`` characters that ``earlier`` has too.
+
+    One alignment keeps the order of both documents and needs unique lines.  Blocks
+    that moved or recur are left over; they are aligned by their runs of lines, each
+    with any place in ``earlier`` that has the run.
+    """
+    aligned = np.zeros(len(later) + 1, np.int64)  # +1 where a block starts, -1 after its end
+    chars = np.r_[0, np.cumsum(sizes, dtype=np.int64)]
+    for start, _, length in patience_blocks(later.tolist(), earlier.tolist()):
+        if chars[start + length] - chars[start] >= min_chars:
+            aligned[start] += 1
+            aligned[start + length] -= 1
+    left = (np.cumsum(aligned[:-1]) == 0) & (later != BLANK)
+    if (left & np.isin(later, earlier)).any():
+        size_of = dict(zip(later.tolist(), sizes.tolist()))
+        # A line that only the earlier document has ends every run, so its length doesn't matter.
+        earlier_sizes = np.array([size_of.get(line, min_chars) for line in earlier.tolist()], np.int64)
+        known = set(run_keys(earlier, shortest_runs(earlier, earlier_sizes, min_chars)))
+        n_left = np.r_[0, np.cumsum(left)]
+        runs = [(a, b) for a, b in shortest_runs(later, sizes, min_chars) if n_left[b + 1] > n_left[a]]
+        for (a, b), key in zip(runs, run_keys(later, runs)):
+            if key in known:
+                aligned[a] += 1
+                aligned[b + 1] -= 1
+    return np.flatnonzero(np.cumsum(aligned[:-1])).tolist()
+
+
+def index_keys(hashes: np.ndarray, sizes: np.ndarray, min_chars: int) -> np.ndarray:
+    """Distinct hashes of the lines with text and of the shortest runs of several lines."""
+    runs = [(a, b) for a, b in shortest_runs(hashes, sizes, min_chars) if a < b]
+    return np.unique(np.concatenate([hashes[hashes != BLANK], np.array(run_keys(hashes, runs), np.int64)]))
 
 
 def overlapping_pairs(lines: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
@@ -119,20 +151,33 @@ def overlapping_pairs(lines: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS)
             .select(F.col("doc_id").alias("later"), "earlier").distinct())
 
 
+@F.pandas_udf(T.StringType())
+def without_lines(texts: pd.Series, positions: pd.Series) -> pd.Series:
+    """Each text without the lines at its positions; null where there is nothing to delete."""
+    def cut(text: str, gone: np.ndarray) -> str:
+        gone = set(gone.tolist())
+        return "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
+    return pd.Series([None if gone is None else cut(text, gone) for text, gone in zip(texts, positions)], dtype=object)
+
+
 def without_aligned_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHARS) -> DataFrame:
     """``docs`` with aligned blocks deleted from ``text``, and ``n_lines`` and ``n_removed`` added.
 
     Lines end at ``\\n``.  A block under ``min_block_chars`` characters stays: short
     lines coincide by chance.  Blank lines are equal to each other, belong to the
     blocks around them and count no characters.  The first document that has a
-    block always keeps it.  A null text has no lines and stays null.
+    block always keeps it, as often as it has it.  A null text has no lines and
+    stays null; a document without an id is compared with nothing, and rows that
+    share an id are not compared with each other.  Columns named ``n_lines`` and
+    ``n_removed`` are replaced.
     """
     spark = docs.sparkSession
     path = scratch_path(spark, "line_hashes")
     split = F.split("text", "\n", -1)
     has_text = lambda line: line.rlike(r"\S")
-    (docs.select("doc_id", split.alias("lines")).where("doc_id is not null and lines is not null")
-     .select("doc_id",
+    (docs.select("doc_id", F.xxhash64("text").alias("content"), split.alias("lines"))
+     .where("doc_id is not null and lines is not null")
+     .select("doc_id", "content",
              F.transform("lines", lambda x: F.when(has_text(x), F.xxhash64(x)).otherwise(F.lit(BLANK).cast("long"))).alias("hashes"),
              F.transform("lines", lambda x: F.when(has_text(x), F.char_length(x)).otherwise(0)).alias("sizes"))
      .write.parquet(path))
@@ -140,19 +185,19 @@ def without_aligned_lines(docs: DataFrame, min_block_chars: int = MIN_BLOCK_CHAR
 
     @F.pandas_udf("array<int>")
     def aligned(later: pd.Series, sizes: pd.Series, earlier: pd.Series) -> pd.Series:
-        return pd.Series([common_lines(a.tolist(), n.tolist(), b.tolist(), min_block_chars)
-                          for a, n, b in zip(later, sizes, earlier)], dtype=object)
+        return pd.Series([common_lines(a, n, b, min_block_chars) for a, n, b in zip(later, sizes, earlier)], dtype=object)
 
     removed = (overlapping_pairs(lines, min_block_chars)
                .join(lines.withColumnRenamed("doc_id", "later"), "later")
                .join(lines.select(F.col("doc_id").alias("earlier"), F.col("hashes").alias("earlier_hashes")), "earlier")
-               .select("later", aligned("hashes", "sizes", "earlier_hashes").alias("positions"))
+               .select("later", "content", aligned("hashes", "sizes", "earlier_hashes").alias("positions"))
                .where(F.size("positions") > 0)
-               .groupBy(F.col("later").alias("doc_id"))
-               .agg(F.array_distinct(F.flatten(F.collect_list("positions"))).alias("_removed")))
-    kept = F.filter(split, lambda line, i: ~F.array_contains("_removed", i))
-    return (docs.join(removed, "doc_id", "left")
-            .withColumn("n_lines", F.coalesce(F.size(split), F.lit(0)))
-            .withColumn("n_removed", F.coalesce(F.size("_removed"), F.lit(0)))
-            .withColumn("text", F.when(F.col("_removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-            .drop("_removed"))
+               .groupBy("later", "content")
+               .agg(F.array_distinct(F.flatten(F.collect_list("positions"))).alias("positions")))
+    text, gone = docs["text"], removed["positions"]
+    found = {"text": F.coalesce(without_lines(F.when(gone.isNotNull(), text), gone), text).alias("text"),
+             "n_lines": F.coalesce(F.size(F.split(text, "\n", -1)), F.lit(0)).alias("n_lines"),
+             "n_removed": F.coalesce(F.size(gone), F.lit(0)).alias("n_removed")}
+    others = {name: docs[f"`{name}`"] for name in docs.columns}
+    return (docs.join(removed, (docs["doc_id"] == removed["later"]) & (F.xxhash64(text) == removed["content"]), "left")
+            .select(*(others | found).values()))
