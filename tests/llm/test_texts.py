@@ -64,14 +64,35 @@ def test_elements_around_the_article_are_read():
     assert page_text.Page(f"{teasers}<main>{story}</main>{teasers}").text() == text
 
 
-def test_site_template_goes_and_repeated_articles_stay(spark):
-    page = "<body><div>Follow us everywhere</div><article><p>{}</p><p>Written by the desk</p></article></body>"
+def test_article_sections_named_like_page_parts_are_read():
+    page = "<body><nav>menu</nav><article><p>The story begins, and it is a long one.</p>{}<p>End.</p></article></body>"
+    read = {
+        '<h2 id="navigation">Navigation at sea</h2>': "Navigation at sea",
+        '<section id="related-work"><h2>Related work</h2><p>Others <a href="/x">tried</a> it before.</p></section>':
+            "Related work\nOthers tried it before.",
+        '<div id="advertising-in-europe"><p>Prose on a market.</p></div>': "Prose on a market.",
+        '<pre class="banner"><span class="comment"># a note</span> x = 1</pre>': "# a note x = 1",
+    }
+    for part, text in read.items():
+        assert page_text.Page(page.format(part)).text() == f"The story begins, and it is a long one.\n{text}\nEnd."
+    for part in ('<div id="related-posts"><h3>More</h3><ul><li><a>One story</a><li><a>Another</a></ul></div>',
+                 '<section id="comments"><h2>Comments</h2><p>A reader says a lot.</p></section>',
+                 '<div id="ad-slot-3">Buy this now</div>', '<p class="advert">Buy this now</p>',
+                 '<div id="cookie-notice">We use cookies</div>', '<div id="navigation"><a>Back</a> | <a>On</a></div>'):
+        assert page_text.Page(page.format(part)).text() == "The story begins, and it is a long one.\nEnd."
+
+
+def test_site_template_goes_and_article_text_stays(spark):
+    page = ("<body><div>Follow us everywhere</div><article><p>{}</p><div><b>Share this</b></div>"
+            "<p>Written by the desk</p></article></body>")
     rows = [(i, f"https://a.example/{i}?x", page.format(f"story {i % 12}"), "old") for i in range(30)]
     rows += [(90, "https://b.example/1", page.format("alone"), "old"), (91, None, None, None), (92, "https://a.example/9", "", "")]
-    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")
-    found = {r["page_id"]: r["text"] for r in page_text.main_text(pages).collect()}
-    assert [found[i] for i in range(30)] == [f"story {i % 12}" for i in range(30)]
-    assert found[90] == "alone\nWritten by the desk" and found[91] == found[92] == ""
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string, text string").withColumn("host", F.lit("own"))
+    rows = page_text.main_text(pages).collect()
+    found = {r["page_id"]: r["text"] for r in rows}
+    assert rows[0].__fields__ == pages.columns and {r["host"] for r in rows} == {"own"}
+    assert [found[i] for i in range(30)] == [f"story {i % 12}\nWritten by the desk" for i in range(30)]
+    assert found[90] == "alone\nShare this\nWritten by the desk" and found[91] == found[92] == ""
     assert page_text.main_text(pages.limit(0)).count() == 0
 
 

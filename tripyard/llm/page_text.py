@@ -5,7 +5,8 @@ per section of a host, on how many pages each subtree occurs; subtrees that recu
 most pages of either are its template and are deleted.  Elements whose tag or class says that they are
 no article text (menus, adverts, forms, comments) go as well, unless the article or
 most of the page's text is in them, and where a page marks its article, only that is
-read.
+read.  Within the article a recurring heading or paragraph, such as a byline, stays,
+and so does a section that is merely called like a menu.
 """
 
 from __future__ import annotations
@@ -19,11 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tripyard.operators.lookups import broadcast_if_small
 from tripyard.session import scratch_path
 
 TEMPLATE_SHARE = 0.5
 TEMPLATE_PAGES = 10
+BROADCAST_SUBTREES = 2_000_000  # hashes of 8 bytes
 #: Parameters of an address that follow visitors and do not choose a page.
 TRACKING = r"(?:utm_\w+|gclid|gclsrc|dclid|gbraid|wbraid|fbclid|msclkid|yclid|igshid|twclid|mc_[ce]id|_ga|_gl|phpsessid|jsessionid)"
 
@@ -39,6 +40,13 @@ NOT_TEXT_NAMES = frozenset("""ad ads advert adverts advertisement advertising ba
     cookie cookies consent disqus footer masthead menu nav navbar navigation newsletter notice notices popup promo promoted
     related respond share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
 NOT_TEXT_ROLES = frozenset("navigation banner contentinfo complementary search dialog alert menu form".split())
+#: Elements that can be a part of their own within an article; others are its headings, paragraphs and phrases.
+PARTS = frozenset("aside details div dl fieldset figure footer menu nav ol section table ul".split())
+#: Class and id names say nothing on headings, code and phrases: sites derive them from the words there.
+NAMELESS = frozenset("h1 h2 h3 h4 h5 h6 pre".split())
+#: Parts with these ids consist of links.  An article's section may bear the same name and consist of prose.
+LINK_LISTS = frozenset("breadcrumb breadcrumbs menu nav navbar navigation related share sharing social toolbar widget".split())
+PART_WORDS = frozenset("area body bottom box container form list section slot thread top wrap wrapper".split())
 #: An element of the first kind ends an open one of the second kind, unless one of the third lies between.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
         "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
@@ -48,28 +56,38 @@ MARKUP = re.compile(r"""<!--(?:>|->|.*?(?:--!?>|\Z))|<[!?][^>]*>"""
 ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 
 
-def _is_text(tag: str, attributes: str, in_article: bool) -> bool:
-    """Whether an element may hold article text, by its tag, role, class and id."""
+def _is_text(tag: str, attributes: str, in_article: bool) -> bool | None:
+    """Whether an element may hold article text, by its tag, role, class and id; None if its text must tell."""
     if tag in NOT_TEXT or tag == "header" and not in_article:
         return False
-    return tag in ("html", "body", "article", "main") or _is_named_text(attributes)
+    return tag in ("html", "body", "article", "main") or _is_named_text(tag, attributes, in_article)
 
 
-def _is_named_text(attributes: str) -> bool:
+def _is_named_text(tag: str, attributes: str, in_article: bool = False) -> bool | None:
     if "=" not in attributes:
         return True
+    verdict: bool | None = True
     for name, *values in ATTRIBUTE.findall(attributes):
-        value = "".join(values).lower()
-        if value in NOT_TEXT_ROLES if name.lower() == "role" else not NOT_TEXT_NAMES.isdisjoint(re.split(r"[\s_-]+", value)):
-            return False
-    return True
+        name, value = name.lower(), "".join(values).lower()
+        if name == "role":
+            if value in NOT_TEXT_ROLES:
+                return False
+        elif tag in BLOCKS and tag not in NAMELESS:
+            words = set(re.split(r"[\s_-]+", value))
+            if words.isdisjoint(NOT_TEXT_NAMES):
+                continue
+            others = {w for w in words - NOT_TEXT_NAMES - PART_WORDS if not w.isdigit()}
+            if name == "class" or not in_article or not others and words.isdisjoint(LINK_LISTS):
+                return False
+            verdict = None
+    return verdict
 
 
 class Page:
     """What one pass over a page's markup finds.
 
     ``pieces`` are texts in page order with None where a block starts or ends;
-    ``subtrees`` are ``(hash, first piece, end)`` of elements with text;
+    ``subtrees`` are ``(hash, first piece, end, tag)`` of elements with text;
     ``articles`` are the spans of elements that hold the article.  Where an element
     that would be hidden turns out to wrap the article, a second pass reads it.
     """
@@ -83,16 +101,20 @@ class Page:
 
     def _read(self, html: str) -> None:
         self.pieces: list[str | None] = []
-        self.subtrees: list[tuple[int, int, int]] = []
+        self.subtrees: list[tuple[int, int, int, str]] = []
         self.articles: list[tuple[int, int]] = []
         self._open: list[tuple[str, int, list[str]]] = []  # tag, first piece, contents for the hash
         self._hidden = 0  # depth of the outermost open element that holds no article text
         self._never = 0  # depth of the outermost open element that can't wrap an article
         self._links = 0  # open links
         self._chars = 0  # characters so far that are neither in links nor in elements that can't wrap an article
-        self._suspects: list[tuple[int, int, int]] = []  # open elements that look like no text: depth, number, characters before
+        self._linked = 0  # characters so far that are in links
+        self._articles_open = 0
+        # Open elements that look like no text: depth, number, characters and linked characters before, whether text must tell.
+        self._suspects: list[tuple[int, int, int, int, bool]] = []
         self._n_suspects = 0
-        self._measured: list[tuple[str, int, int]] = []  # closed ones, inner before outer: tag, number, characters
+        # Closed ones, inner before outer: tag, number, characters, and linked characters if text must tell.
+        self._measured: list[tuple[str, int, int, int | None]] = []
         self._around_article: set[int] = set()
         self._marked: set[str] = set()
         at, length = 0, len(html)
@@ -118,15 +140,17 @@ class Page:
     def _find_wrappers(self) -> frozenset[int]:
         """Elements around the article, and those with more text of their own than the rest of the page has.
 
+        Sections of the article that are only called like a list of links count too if most of their text is prose.
         Hidden parts inside an element are not its own text, so a list of comments stays hidden.
         Tags such as nav and footer say what they hold, however long it is.
         """
         wrappers, hidden = set(), []  # hidden: number and hidden characters of elements whose parent is not reached yet
-        for tag, number, chars in self._measured:
+        for tag, number, chars, linked in self._measured:
             inside = 0
             while hidden and hidden[-1][0] > number:
                 inside += hidden.pop()[1]
-            if number in self._around_article or tag not in NAMED_PARTS and chars - inside > self._chars - chars:
+            is_prose = linked is not None and chars - inside > linked
+            if is_prose or number in self._around_article or tag not in NAMED_PARTS and chars - inside > self._chars - chars:
                 wrappers.add(number)
                 hidden.append((number, inside))
             else:
@@ -135,7 +159,7 @@ class Page:
 
     def _note_article(self, tag: str, attributes: str) -> None:
         """Remember what is open around the page's main element, and around the first article, in it if there is one."""
-        if tag in self._marked or tag == "article" and not _is_named_text(attributes):
+        if tag in self._marked or tag == "article" and not _is_named_text(tag, attributes):
             return
         if tag == "main":
             self._around_article.clear()
@@ -143,11 +167,14 @@ class Page:
         elif "main" in self._marked and not any(t == "main" for t, _, _ in self._open):
             return
         self._marked.add(tag)
-        self._around_article.update(number for _, number, _ in self._suspects)
+        self._around_article.update(number for _, number, *_ in self._suspects)
 
     def _text(self, text: str) -> None:
-        if not self._never and not self._links:
-            self._chars += len(text) if not text.isspace() else 0
+        if not self._never and not text.isspace():
+            if self._links:
+                self._linked += len(text)
+            else:
+                self._chars += len(text)
         if text and not self._hidden:
             text = unescape(text)
             self.pieces.append(text)
@@ -165,18 +192,21 @@ class Page:
             self._end_open(*ENDS[tag])
         if tag in EMPTY:
             return
-        in_article = any(t in ("article", "main") for t, _, _ in self._open) if tag == "header" else False
-        if tag in ("article", "main") and not self._never:
-            self._note_article(tag, attributes)
+        in_article = self._articles_open > 0
+        if tag in ("article", "main"):
+            self._articles_open += 1
+            if not self._never:
+                self._note_article(tag, attributes)
         self._open.append((tag, len(self.pieces), []))
         self._links += tag == "a"
-        if self._never or _is_text(tag, attributes, in_article):
+        is_text = self._never or _is_text(tag, attributes, in_article)
+        if is_text:
             return
         if tag in NEVER_TEXT:
             self._never = len(self._open)
         else:
             self._n_suspects += 1
-            self._suspects.append((len(self._open), self._n_suspects, self._chars))
+            self._suspects.append((len(self._open), self._n_suspects, self._chars, self._linked, is_text is None))
             if self._n_suspects in self._wrappers:
                 return
         self._hidden = self._hidden or len(self._open)
@@ -201,11 +231,12 @@ class Page:
     def _close(self) -> None:
         tag, first, contents = self._open.pop()
         self._links -= tag == "a"
+        self._articles_open -= tag in ("article", "main")
         if self._never > len(self._open):
             self._never = 0
         if self._suspects and self._suspects[-1][0] > len(self._open):
-            _, number, before = self._suspects.pop()
-            self._measured.append((tag, number, self._chars - before))
+            _, number, chars, linked, text_tells = self._suspects.pop()
+            self._measured.append((tag, number, self._chars - chars, self._linked - linked if text_tells else None))
         if self._hidden > len(self._open):
             self._hidden = 0
             return
@@ -215,7 +246,7 @@ class Page:
             self.articles.append((first, len(self.pieces)))
         if any(contents):
             subtree = xxhash.xxh64_intdigest("\x00".join([tag, *contents])) - (1 << 63)
-            self.subtrees.append((subtree, first, len(self.pieces)))
+            self.subtrees.append((subtree, first, len(self.pieces), tag))
             if self._open:
                 self._open[-1][2].append(str(subtree))
         if tag in BLOCKS:
@@ -226,12 +257,15 @@ class Page:
             self.pieces.append(None)
 
     def text(self, template: frozenset[int] = frozenset()) -> str:
-        """The blocks of the article, or of the page if none is marked, without template subtrees."""
+        """The blocks of the article, or of the page if none is marked, without template subtrees.
+
+        Of an article only whole parts can be template.
+        """
         wanted = bytearray(len(self.pieces)) if self.articles else bytearray(b"\x01") * len(self.pieces)
         for start, end in self.articles:
             wanted[start:end] = b"\x01" * (end - start)
-        for subtree, start, end in self.subtrees:
-            if subtree in template:
+        for subtree, start, end, tag in self.subtrees:
+            if subtree in template and (tag in PARTS or not self.articles):
                 wanted[start:end] = bytes(end - start)
         blocks, block = [], []
         for piece, keep in zip([*self.pieces, None], [*wanted, 1]):
@@ -261,7 +295,7 @@ def section_of(url: Column) -> Column:
 
 @F.pandas_udf(T.ArrayType(T.LongType()))
 def subtrees_of(pages: pd.Series) -> pd.Series:
-    return pd.Series([sorted({s for s, _, _ in Page(html or "").subtrees}) for html in pages], dtype=object)
+    return pd.Series([sorted({s for s, *_ in Page(html or "").subtrees}) for html in pages], dtype=object)
 
 
 def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, min_pages: int = TEMPLATE_PAGES) -> DataFrame:
@@ -292,19 +326,22 @@ def main_text(pages: DataFrame, share: float = TEMPLATE_SHARE, min_pages: int =
     """``pages`` with the new column ``text``: blocks in page order, one per line, empty if there are none.
 
     Null html counts as empty.  Character references are decoded and white space
-    within a block becomes one space.
+    within a block becomes one space.  A column ``text`` of ``pages`` is replaced.
     """
     spark = pages.sparkSession
     path = scratch_path(spark, "site_templates")
-    site_templates(pages, share, min_pages).select(F.col("host").alias("_host"), "templates").write.parquet(path)
-    templates = spark.read.parquet(path).withColumnRenamed("templates", "_templates")
-    of_page = F.filter("_templates", lambda t: t["section"].isNull() | (t["section"] == section_of(F.col("url"))))
+    site_templates(pages, share, min_pages).write.parquet(path)
+    templates = spark.read.parquet(path)
+    hashes_of = lambda of_section: F.flatten(F.transform(of_section, lambda t: t["subtrees"]))
+    if (templates.agg(F.sum(F.size(hashes_of(F.col("templates"))))).first()[0] or 0) <= BROADCAST_SUBTREES:
+        templates = F.broadcast(templates)
 
     @F.pandas_udf("string")
     def text_of(htmls: pd.Series, templates: pd.Series) -> pd.Series:
         return pd.Series([Page(html or "").text(frozenset() if t is None else frozenset(t.tolist()))
                           for html, t in zip(htmls, templates)], dtype=object)
 
-    return (pages.withColumn("_host", host_of(F.col("url"))).join(broadcast_if_small(templates, 100_000), "_host", "left")
-            .withColumn("text", text_of("html", F.flatten(F.transform(of_page, lambda t: t["subtrees"]))))
-            .drop("_host", "_templates"))
+    of_page = F.filter(templates["templates"], lambda t: t["section"].isNull() | (t["section"] == section_of(pages["url"])))
+    columns = {name: pages[f"`{name}`"] for name in pages.columns}
+    return (pages.join(templates, host_of(pages["url"]) == templates["host"], "left")
+            .select(*(columns | {"text": text_of(pages["html"], hashes_of(of_page)).alias("text")}).values()))
