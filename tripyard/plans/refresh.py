@@ -35,7 +35,11 @@ STEPS = T.StructType([
 def monthly_refresh(spark: SparkSession, pages: DataFrame, ledger: DataFrame, landing_dir: str, raw: DataFrame,
                     zones: DataFrame, warehouse: str, as_of: _dt.date = RUN_DATE,
                     run_at: _dt.datetime = RUN_TIMESTAMP, start_year: int = 2023) -> DataFrame:
-    """Run every step of the month; ``raw`` is the raw table before the run."""
+    """Run every step of the month.
+
+    The warehouse keeps its own raw table, partitioned by file, and each run adds the files
+    it loads.  ``raw`` fills that table when there is none yet and is not read later.
+    """
     report: list[tuple] = []
     found = links.extract_links(pages, links.YELLOW_TITLE, links.wanted_years(start_year, as_of))
     discovered = materialize(spark, led.register_new_files(ledger, found, run_at), f"{warehouse}/ledger_discovered")
@@ -47,7 +51,8 @@ def monthly_refresh(spark: SparkSession, pages: DataFrame, ledger: DataFrame, la
     report.append(("land", "file_ledger", landed.count(), f"{staged} files staged"))
 
     raw_path = f"{warehouse}/raw_trips"
-    materialize(spark, raw.select(*RAW_COLUMNS), raw_path, ["filename"])
+    if read_or_empty(spark, raw_path, RAW_TRIPS).isEmpty():
+        materialize(spark, raw.select(*RAW_COLUMNS), raw_path, ["filename"])
     floor = spark.read.schema(RAW_TRIPS).parquet(raw_path).agg(F.max("trip_id")).first()[0] or 0
     outcomes = loading.load_pending_files(spark, landed, landing_dir, raw_path, f"{warehouse}/id_ranges",
                                           f"{warehouse}/ledger_loaded", id_floor=floor,
