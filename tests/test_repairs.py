@@ -75,6 +75,24 @@ def test_newest_copy_must_match_its_manifest_and_not_be_expired(spark, scratch):
     assert repairs.newest_usable_copy(spark, scratch, "t", dt.date(2027, 3, 1)) is None
 
 
+def test_copy_with_damaged_data_is_passed_over(spark, scratch):
+    rows = spark.range(5000).selectExpr("id", "uuid() AS text")
+    for day in ("2025-01-01", "2025-02-01"):
+        rows.coalesce(1).write.parquet(f"{scratch}/t/snapshot_date={day}")
+    copies = [("full", "t", dt.date(2025, month, 1), dt.date(2026, 1, 1), 5000, False) for month in (1, 2)]
+    spark.createDataFrame(copies, builds.MANIFEST).write.parquet(f"{scratch}/_manifest")
+    kept = spark.read.parquet(f"{scratch}/t/snapshot_date=2025-01-01").agg(F.max("text")).first()[0]
+    folder = f"{scratch}/t/snapshot_date=2025-02-01"
+    name = next(n for n in os.listdir(folder) if n.endswith(".parquet"))
+    # Deliberately overwrite pages in the middle; the footer with the row count stays whole.
+    with open(f"{folder}/{name}", "r+b") as file:
+        file.seek(4)
+        file.write(b"\xff" * (os.path.getsize(f"{folder}/{name}") // 2))
+    os.remove(f"{folder}/.{name}.crc")
+    found = repairs.newest_usable_copy(spark, scratch, "t", dt.date(2025, 3, 1))
+    assert found.agg(F.max("text")).first()[0] == kept
+
+
 def test_zone_versions(spark):
     schema = "locationid long, borough string, zone string, service_zone string"
     first = spark.createDataFrame([(1, "A", "x", "s"), (2, "A", "y", None), (3, "B", "z", "s")], schema)

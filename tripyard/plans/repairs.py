@@ -87,14 +87,15 @@ def reload_files(spark: SparkSession, warehouse: str, landing_dir: str, names: l
 
 
 def newest_usable_copy(spark: SparkSession, snapshots: str, table: str, as_of: _dt.date) -> DataFrame | None:
-    """The latest dated copy that has not expired and holds as many rows as its manifest says."""
+    """The latest dated copy that has not expired, can be read and holds as many rows as its manifest says."""
     manifest = spark.read.schema(builds.MANIFEST).parquet(f"{snapshots}/_manifest")
     copies = (manifest.filter((F.col("table_name") == table) & (F.col("expires_on") >= F.lit(as_of)))
               .select("snapshot_date", "rows_copied").distinct().orderBy(F.desc("snapshot_date")))
     for copy in copies.collect():
         try:
             rows = spark.read.parquet(f"{snapshots}/{table}/snapshot_date={copy['snapshot_date']}")
-            if rows.count() == copy["rows_copied"]:
+            # A plain count reads only the files' footers; the hash reads every column, so damaged data shows.
+            if rows.agg(F.count("*"), F.bit_xor(F.xxhash64(*rows.columns))).first()[0] == copy["rows_copied"]:
                 return rows
             log.warning("the copy of %s from %s does not match its manifest", table, copy["snapshot_date"])
         except Exception as err:
