@@ -87,6 +87,17 @@ def test_marts_are_published_with_their_row_counts(spark, tables):
         assert spark.table(name).count() == counts[name] == build(m, locations).count()
 
 
+def test_star_schema_reports_unknown_locations(spark, tables, scratch, caplog):
+    clean = staging.clean_trips(read_raw_trips(spark, tables)).where("trip_id % 50 = 0")
+    rows = clean.count()
+    zones = read_zones(spark, tables)
+    absent = clean.first()["pulocationid"]
+    fact = builds.build_star_schema(spark, clean, zones.where(F.col("locationid") != absent), scratch)
+    assert fact.count() == rows > 0
+    unknown = fact.join(zones.where(F.col("locationid") != absent), F.col("pickup_location_id") == F.col("locationid"), "left_anti")
+    assert f"{unknown.count()} fact rows have a pickup_location_id that the location dimension lacks" in caplog.text
+
+
 def test_incremental_staging_and_fact_equal_full_build(spark, tables, scratch):
     from tripyard.operators import star
     raw = read_raw_trips(spark, tables)

@@ -7,6 +7,7 @@ and returns what it wrote, read back from storage.
 from __future__ import annotations
 
 import datetime as _dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,6 +20,8 @@ from tripyard.sinks.tables import materialize, publish, read_or_empty, write_tab
 from tripyard.sinks.upsert import MergeError, upsert_by_key
 from tripyard.streaming.trips import pickup_month_key
 
+log = logging.getLogger(__name__)
+
 
 def fact_month_key(date_key: str = "pickup_date_key"):
     """yyyymm of a fact row's pickup, its partition value."""
@@ -62,8 +65,8 @@ def build_star_schema(spark: SparkSession, clean: DataFrame, zones: DataFrame, w
     ``clean`` is the whole clean table, from which the dimensions are
     rebuilt; ``changed``, when given, holds only the clean rows that changed
     in this run, and only their fact rows are merged.  Raises when a date or
-    time key of the fact has no dimension row; unknown location ids are
-    reported by the data tests, as declared, not raised.
+    time key of the fact has no dimension row.  Trips also come from zones that
+    the zone list lacks, so unknown location ids are only logged.
     """
     dates = materialize(spark, star.dim_date(clean), f"{warehouse}/dim_date")
     times = materialize(spark, star.dim_time(clean), f"{warehouse}/dim_time")
@@ -77,6 +80,9 @@ def build_star_schema(spark: SparkSession, clean: DataFrame, zones: DataFrame, w
                                   ("pickup_time_key", times, "time_key"), ("dropoff_time_key", times, "time_key")]:
         if q.check_foreign_key(fact, column, parent, field).limit(1).count():
             raise MergeError(f"fact column {column} has keys missing from its dimension")
+    location_keys = [(column, locations, "location_id") for column in ("pickup_location_id", "dropoff_location_id")]
+    for r in q.check_foreign_keys(fact, location_keys).groupBy("column_name").agg(F.sum("rows").alias("rows")).collect():
+        log.warning("%d fact rows have a %s that the location dimension lacks", r["rows"], r["column_name"])
     return fact
 
 
