@@ -4,6 +4,7 @@ import random
 from collections import Counter, defaultdict
 from itertools import combinations
 
+from tripyard.operators import column_rules
 from tripyard.operators.column_rules import discover_rules
 
 
@@ -44,3 +45,25 @@ def test_odd_values_are_equal_and_no_rows_give_no_rules(spark):
     found = {(r["given"], r["then_column"]) for r in discover_rules(spark, df.union(df), ["a"]).collect()}
     assert found == set()  # two distinct rows, one per value of a
     assert discover_rules(spark, df.limit(0), ["a"]).count() == 0
+
+
+def test_only_rules_that_may_hold_are_counted_over_the_whole_table(spark, monkeypatch):
+    random.seed(3)
+    rows = [(i % 5, i % 5 * 10, random.randrange(9), i) for i in range(2000)]
+    df = spark.createDataFrame(rows, "a long, b long, c long, id long").repartition(4)
+    counted = []
+    monkeypatch.setattr(column_rules, "count_kept", lambda codes, rules, count=column_rules.count_kept: counted.extend(rules) or count(codes, rules))
+    found = {(r["given"], r["then_column"]) for r in discover_rules(spark, df, ["a", "c"]).collect()}
+    assert found == {("a", "b")}
+    assert [rule for rule in counted if rule[0]] == [(("a",), "b")]
+
+
+def test_parts_never_have_more_breaking_rows_than_the_table(spark):
+    random.seed(4)
+    df = spark.createDataFrame([(random.randrange(4), random.randrange(300), random.randrange(900)) for _ in range(3000)], "a long, b long, c long")
+    rules = [(given, then) for given in [("a",), ("b",), ("a", "b")] for then in "abc" if then not in given]
+    kept = column_rules.count_kept(df, rules)
+    whole = column_rules.count_breaking_in_parts(df.coalesce(1), rules)
+    parts = column_rules.count_breaking_in_parts(df.repartition(5), rules)
+    assert whole == {rule: 3000 - kept[rule] for rule in rules}
+    assert all(0 < parts[rule] <= whole[rule] for rule in rules)

@@ -4,12 +4,18 @@ Rules are searched level by level, from none to two given columns.  A rule is on
 tried if no rule with fewer of its given columns holds already, and if it could hold
 at all: each group of rows keeps one value, and no value is more frequent than
 its column's most frequent one.  That spares columns such as timestamps at scale.
+Most other rules already break too often within parts of the rows, which are counted where
+they lie.  Only rules that may still hold are counted over the whole table.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +23,8 @@ from tripyard.session import scratch_path
 from tripyard.sinks.tables import materialize
 
 Rule = tuple[tuple[str, ...], str]
+#: Rows whose codes a task holds at a time: 170 bytes each for a table of 21 columns.
+PART_ROWS = 500_000
 RULES = "given string, then_column string, breaking_rows long, error double"
 
 
@@ -58,6 +66,55 @@ def count_kept(codes: DataFrame, rules: list[Rule]) -> dict[Rule, int]:
     return {numbers[r["rule"]]: r["kept"] for r in found}
 
 
+def kept_in_part(group: np.ndarray, value: np.ndarray) -> int:
+    """Rows of one part that can stay if every group keeps its most frequent value; both are numbered from 0."""
+    groups, values = int(group.max()) + 1, int(value.max()) + 1
+    pairs = group * values + value
+    if groups * values <= 4 * len(pairs):
+        return int(np.bincount(pairs, minlength=groups * values).reshape(groups, values).max(axis=1).sum())
+    pairs.sort()
+    first = np.flatnonzero(np.diff(pairs, prepend=-1))
+    counts = np.diff(first, append=len(pairs))
+    return int(np.maximum.reduceat(counts, np.flatnonzero(np.diff(pairs[first] // values, prepend=-1))).sum())
+
+
+def count_breaking_in_parts(codes: DataFrame, rules: list[Rule]) -> dict[Rule, int]:
+    """Rows that break each rule within parts of the table, summed: at least so many break it in the whole table.
+
+    What is left after removing a rule's breaking rows obeys it in every part too, so no part can
+    have more of them than were removed from it.  No rows move.
+    """
+    thens: dict[tuple[str, ...], list[tuple[int, str]]] = {}
+    for i, (given, then) in enumerate(rules):
+        thens.setdefault(given, []).append((i, then))
+    columns = sorted({c for given, then in rules for c in (*given, then)})
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            held.append(batch)
+            if sum(b.num_rows for b in held) >= PART_ROWS:
+                yield pa.Table.from_batches(held)
+                held = []
+        if sum(b.num_rows for b in held):
+            yield pa.Table.from_batches(held)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        breaking = np.zeros(len(rules), np.int64)
+        for part in parts(batches):
+            numbers = {c: pd.factorize(part[c].to_numpy())[0] for c in columns}
+            for given, tried in thens.items():
+                group = np.zeros(part.num_rows, np.int64)
+                for c in given:
+                    group = pd.factorize(group * (numbers[c].max() + 1) + numbers[c])[0]
+                for i, then in tried:
+                    breaking[i] += part.num_rows - kept_in_part(group, numbers[then])
+        yield pa.RecordBatch.from_arrays([pa.array(range(len(rules)), pa.int32()), pa.array(breaking)], ["rule", "breaking"])
+
+    found = codes.select(*columns).mapInArrow(count, "rule int, breaking long").groupBy("rule").agg(F.sum("breaking").alias("breaking"))
+    return {rules[r["rule"]]: r["breaking"] for r in found.collect()}
+
+
 def discover_rules(spark: SparkSession, rows: DataFrame, givens: list[str], most: int = 2, max_error: float = 0.05) -> DataFrame:
     """Rules whose smallest number of breaking rows is at most ``max_error`` of the rows beyond one per group.
 
@@ -75,6 +132,9 @@ def discover_rules(spark: SparkSession, rows: DataFrame, givens: list[str], most
                  if then not in given
                  and not any((part, then) in found for smaller in range(size) for part in combinations(given, smaller))
                  and n - groups[given] * most_frequent.get(then, n) <= max_error * (n - groups[given])]
+        if size and rules:
+            least = count_breaking_in_parts(codes, rules)
+            rules = [rule for rule in rules if least[rule] <= max_error * (n - groups[rule[0]])]
         kept = count_kept(codes, rules) if rules else {}
         if size == 0:
             most_frequent = {then: count for (_, then), count in kept.items()}
