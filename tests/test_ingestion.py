@@ -191,3 +191,11 @@ def test_every_entity_name_decodes_as_in_python(spark):
     texts = [f"a&{name}b" for name in html5] + ["&notit;", "&copycat", "&nosuch;", "?a=1&amp;b=2&c=3", "&#65;&#x42;", "&", "&;"]
     decoded = spark.createDataFrame([(t,) for t in texts], "t string").select("t", links.decode_entities(F.col("t"))).collect()
     assert {t: d for t, d in decoded} == {t: unescape(t) for t in texts}
+
+
+def test_pages_of_one_file_are_read_by_several_tasks(spark):
+    # Made-up pages.
+    pages = spark.range(40).selectExpr("id AS page_id", "'<a title=\"T\" href=\"2024.parquet\">' AS html").coalesce(1)
+    found = links.extract_links(pages, "T", [2024]).withColumn("task", F.spark_partition_id())
+    assert found.count() == 40
+    assert found.select("task").distinct().count() > 1

@@ -5,8 +5,8 @@ rejects a bare ``<br>``), so anchors are found with regular expressions on
 the JVM: comments, script and style elements are blanked first, every
 opening tag is extracted, the attributes of ``<a`` tags are read from left to
 right in either quote style, and character references are decoded.  Filtering
-and numbering happen inside each page's array, so a page never leaves its
-task and no shuffle is needed.
+and numbering happen inside each page's array.  Reading a page takes far longer
+than moving it, so pages are dealt out to all tasks first: one file holds thousands.
 """
 
 from __future__ import annotations
@@ -34,7 +34,9 @@ def _attr(tag: Column, name: str) -> Column:
     """The value of a tag's first attribute of this name, decoded; null without one."""
     parts = [F.regexp_extract_all(F.substr(tag, F.lit(3)), F.lit(_ATTRIBUTE), F.lit(i)) for i in (1, 2, 3, 4)]
     at = F.array_position(F.transform(parts[0], F.lower), name).cast("int")
-    return F.when(at > 0, decode_entities(F.concat(*(F.get(p, at - 1) for p in parts[1:]))))
+    value = F.concat(*(F.get(p, at - 1) for p in parts[1:]))
+    # As an array's element the value is found once, not at each place where decoding refers to it.
+    return F.when(at > 0, F.get(F.transform(F.array(value), decode_entities), F.lit(0)))
 
 
 def _character(entity: Column) -> Column:
@@ -99,6 +101,7 @@ def extract_links(pages: DataFrame, title: str = YELLOW_TITLE, years: list[int]
 
     kept = F.filter(anchors, matches)
     extra = [c for c in pages.columns if c not in ("html", "page_id")]
+    pages = pages.repartition(int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), "page_id")
     return (pages.select("page_id", *extra, F.posexplode(kept).alias("pos", "a"))
             .select("page_id", (F.col("pos") + 1).cast("int").alias("position"),
                     F.col("a.href").alias("href"), *extra))
