@@ -1,6 +1,7 @@
 """Hand-computed trips: each row's expected values are worked out by hand."""
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -9,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 
 from tripyard.operators import marts, metrics, staging, star
 from tripyard.schemas import RAW_TRIPS
+from tripyard.streaming.trips import pickup_month_key
 
 
 def micros(ts: str) -> int:
@@ -160,3 +162,11 @@ def test_large_whole_numbers_stay_exact(spark):
               for f in RAW_TRIPS.fields} | {"tpep_pickup_datetime": 0, "tpep_dropoff_datetime": 10 ** 9}
     row = staging.clean_trips(spark.createDataFrame([tuple(values[f.name] for f in RAW_TRIPS.fields)], RAW_TRIPS)).first()
     assert {row[c] for c in ("trip_id", "vendorid", "pulocationid", "dolocationid", "payment_type")} == {large}
+
+
+def test_staging_is_short_enough_for_the_jvm_to_compile(spark, scratch, capsys):
+    spark.createDataFrame([raw_row(1)], RAW_TRIPS).write.parquet(f"{scratch}/raw")
+    clean = staging.clean_trips(spark.read.schema(RAW_TRIPS).parquet(f"{scratch}/raw"))
+    clean.withColumn("pickup_month", pickup_month_key().cast("string")).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert sizes and max(map(int, sizes)) <= 8000

@@ -19,26 +19,20 @@ def _c(col: Column | str) -> Column:
 
 
 def checked_decimal(value: Column, precision: int, scale: int, label: str) -> Column:
-    """Round half away from zero to ``scale`` and fail loudly on overflow.
+    """Round a double half away from zero to ``scale`` and fail loudly on overflow; NaN is treated as missing.
 
-    The cast does the rounding.  The guard compares against the first value
-    that would round out of range, which is cheap per row, and keeps the
-    failure when a session runs with ANSI mode off, where a plain cast would
-    quietly return null.
+    The guard keeps the failure when a session runs with ANSI mode off, where a plain
+    cast would quietly return null.  The expression is kept short: a trip has eleven
+    amounts, and the JVM doesn't compile a method of more than 8,000 bytes.
     """
-    boundary = 10 ** (precision - scale) - 0.5 * 10 ** (-scale)
-    return (F.when(F.abs(value) >= F.lit(boundary),
-                   F.raise_error(F.concat(F.lit(f"{label} does not fit decimal({precision},{scale}): "),
-                                          value.cast("string"))))
-            .otherwise(value).cast(T.DecimalType(precision, scale)))
+    overflow = F.raise_error(F.concat(F.lit(f"{label} does not fit decimal({precision},{scale}): "), value.cast("string")))
+    # Neither null nor NaN is at most infinity.
+    return F.coalesce(value.try_cast(T.DecimalType(precision, scale)), F.when(value <= F.lit(float("inf")), overflow))
 
 
 def double_to_money(col: Column | str, label: str | None = None) -> Column:
     """A double amount as decimal(10,2); NaN is treated as missing."""
-    c = _c(col)
-    name = label or (col if isinstance(col, str) else "amount")
-    finite = F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-    return checked_decimal(finite, 10, 2, name)
+    return checked_decimal(_c(col), 10, 2, label or (col if isinstance(col, str) else "amount"))
 
 
 def double_to_whole(col: Column | str) -> Column:
@@ -49,8 +43,7 @@ def double_to_whole(col: Column | str) -> Column:
     floating-point operations per row.
     """
     c = _c(col)
-    finite = F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-    return (F.signum(finite) * F.floor(F.abs(finite) + F.lit(0.5))).cast("long")
+    return F.when(~F.isnan(c), (F.signum(c) * F.floor(F.abs(c) + F.lit(0.5))).cast("long"))
 
 
 def exact_mean(col: Column | str, places: int, integral: bool = False) -> Column:
