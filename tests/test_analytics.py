@@ -151,3 +151,10 @@ def test_no_trips_give_no_analytics(spark, tables, scratch):
         (table.limit(0) if name == "trip_records" else table).write.parquet(f"{scratch}/{name}.parquet")
     for job in (analytics.zone_flow_rank, analytics.trip_duration_model, analytics.daily_demand_forecast):
         assert job(spark, scratch).count() == 0
+
+
+def test_training_parts_are_bounded_however_large_the_files(spark, monkeypatch):
+    monkeypatch.setattr(models, "TRAINING_PART_ROWS", 100)
+    parts = models.in_training_parts(spark.range(1000).coalesce(1)).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(r["count"] for r in parts) == 1000
+    assert max(r["count"] for r in parts) <= 110
