@@ -1,6 +1,7 @@
 """Repairs that reach from the raw table to the fact, zone versions and speeds, on rows made up here."""
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -11,6 +12,7 @@ from tripyard.operators import star, zone_activity, zone_history
 from tripyard.plans import builds, repairs
 from tripyard.plans.raw_load import write_raw
 from tripyard.schemas import LEDGER, RAW_TRIPS, SOURCE_TRIP_FIELDS
+from tripyard.session import checkpoint_root
 from tripyard.sinks.upsert import upsert_by_key
 
 HOUR = 3_600_000_000
@@ -49,6 +51,17 @@ def test_double_loads_leave_every_table_once(spark, scratch):
     assert spark.read.parquet(os.path.join(scratch, "q2")).count() == 0
 
 
+def test_double_loads_store_only_suspected_copies_aside(spark, scratch):
+    """Each table is rewritten once; whole copies of it would double the time and disk of a repair."""
+    home = _warehouse(spark, os.path.join(scratch, "w"), [(i, "ab"[i % 2], float(max(i, 3))) for i in range(1, 201)])
+    aside = checkpoint_root(spark).removeprefix("file:") + "/tripyard/**/*.parquet"
+    before = set(glob.glob(aside, recursive=True))
+    fact = repairs.remove_double_loads(spark, home, os.path.join(scratch, "q"))
+    assert sorted(r["trip_id"] for r in fact.collect()) == [1, 2, *range(4, 201)]
+    stored = set(glob.glob(aside, recursive=True)) - before
+    assert 0 < sum(spark.read.parquet(path).count() for path in stored) < 20
+
+
 def test_republished_files_replace_their_trips(spark, scratch):
     home = _warehouse(spark, os.path.join(scratch, "w"),
                       [(1, "a", 1.0), (2, "a", 2.0), (3, "b", 3.0), (4, "c", 4.0), (5, "d", 5.0)])

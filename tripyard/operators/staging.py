@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tripyard.functions.numeric import double_to_money, double_to_whole
 from tripyard.functions.timestamps import micros_to_date, micros_to_ntz
-from tripyard.operators.lookups import broadcast_if_small
+from tripyard.operators.lookups import BROADCAST_MAX_KEYS, broadcast_if_small
 from tripyard.schemas import AMOUNT_COLUMNS, CLEAN_TRIPS, RAW_TRIPS
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -163,18 +163,21 @@ def duplicate_trip_content(raw: DataFrame, candidates: DataFrame | None = None)
     return duplicate_groups(suspects)
 
 
-def double_loaded_trips(raw: DataFrame, candidates: DataFrame) -> DataFrame:
-    """Raw rows that repeat an earlier trip: of equal rows all but the one with the smallest id.
+def suspected_copies(raw: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Raw rows whose content hash is one of ``candidates`` (from :func:`duplicate_candidates`)."""
+    hashes = broadcast_if_small(candidates.withColumnRenamed("h", "__hash"), BROADCAST_MAX_KEYS)
+    return raw.withColumn("__hash", content_hash(raw)).join(hashes, "__hash", "left_semi").select(*raw.columns)
 
-    ``candidates`` comes from :func:`duplicate_candidates`.  The kept ids are a
-    grouped minimum, which combines before the shuffle, so copies of one trip
-    never meet in a single task however many there are.
+
+def double_loaded_trips(suspects: DataFrame) -> DataFrame:
+    """Rows that repeat an earlier trip: of equal rows all but the one with the smallest id.
+
+    ``suspects`` comes from :func:`suspected_copies` and is read twice, so store
+    it first.  The kept ids are a grouped minimum, which combines before the
+    shuffle, so copies of one trip never meet in a single task however many there are.
     """
-    suspects = (raw.withColumn("__hash", content_hash(raw))
-                .join(broadcast_if_small(candidates.withColumnRenamed("h", "__hash")), "__hash", "left_semi")
-                .select(*raw.columns))
     kept = suspects.groupBy(*_content_columns()).agg(F.min("trip_id").alias("trip_id"))
-    return suspects.join(kept.select("trip_id"), "trip_id", "left_anti").select(*raw.columns)
+    return suspects.join(kept.select("trip_id"), "trip_id", "left_anti").select(*suspects.columns)
 
 
 def out_of_month_trips(raw: DataFrame) -> DataFrame:

@@ -8,12 +8,14 @@ from __future__ import annotations
 
 import datetime as _dt
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripyard.operators import ledger as led
 from tripyard.operators import marts, staging, star
+from tripyard.operators.lookups import BROADCAST_MAX_KEYS, broadcast_if_small
 from tripyard.plans import builds, checks
 from tripyard.plans.raw_load import archive_files, load_landed_files, raw_id_floor, read_widened, write_raw
 from tripyard.schemas import CLEAN_TRIPS, RAW_TRIPS, STAGED, SUCCESS
@@ -32,11 +34,16 @@ def read_raw(spark: SparkSession, warehouse: str) -> DataFrame:
 
 def replace_trips(spark: SparkSession, warehouse: str, removed: DataFrame,
                   clean: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Take trips out of the clean and fact tables by id and put ``clean`` rows in; returns both tables."""
-    return (upsert_by_key(spark, clean, f"{warehouse}/clean_trips", "trip_id", "pickup_month", pickup_month_key(),
-                          removed),
-            upsert_by_key(spark, star.fact_trips(clean), f"{warehouse}/fact_trips", "trip_id", "pickup_month",
-                          builds.fact_month_key(), removed))
+    """Take trips out of the clean and fact tables by id and put ``clean`` rows in; returns both tables.
+
+    The tables don't depend on each other, so both are merged at the same time.
+    """
+    with ThreadPoolExecutor(2) as pool:
+        merges = [pool.submit(upsert_by_key, spark, rows, f"{warehouse}/{table}", "trip_id", "pickup_month", month,
+                              removed)
+                  for table, rows, month in [("clean_trips", clean, pickup_month_key()),
+                                             ("fact_trips", star.fact_trips(clean), builds.fact_month_key())]]
+    return merges[0].result(), merges[1].result()
 
 
 def remove_double_loads(spark: SparkSession, warehouse: str, quarantine: str) -> DataFrame:
@@ -48,13 +55,14 @@ def remove_double_loads(spark: SparkSession, warehouse: str, quarantine: str) ->
     """
     raw = read_raw(spark, warehouse)
     candidates = materialize(spark, staging.duplicate_candidates(raw), scratch_path(spark, "duplicate_candidates"))
-    removed = materialize(spark, staging.double_loaded_trips(raw, candidates), quarantine)
+    suspects = materialize(spark, staging.suspected_copies(raw, candidates), scratch_path(spark, "suspected_copies"))
+    removed = materialize(spark, staging.double_loaded_trips(suspects), quarantine)
     _, fact = replace_trips(spark, warehouse, removed, spark.createDataFrame([], CLEAN_TRIPS))
     files = [r["filename"] for r in removed.select("filename").distinct().collect()]
     if files:
         left = read_widened(spark, f"{warehouse}/raw_trips").filter(F.col("filename").isin(*files))
-        left = left.join(removed.select("trip_id"), "trip_id", "left_anti")
-        write_raw(materialize(spark, left, scratch_path(spark, "raw_without_copies")), f"{warehouse}/raw_trips")
+        ids = broadcast_if_small(removed.select("trip_id"), BROADCAST_MAX_KEYS)
+        write_raw(left.join(ids, "trip_id", "left_anti"), f"{warehouse}/raw_trips")
     return fact
 
 

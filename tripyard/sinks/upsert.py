@@ -2,8 +2,8 @@
 
 Plain Parquet has neither UPDATE nor MERGE, so a merge rewrites only the
 partitions it touches: those receiving an incoming row and those holding a
-row whose key is being replaced.  The merged rows go to a scratch copy
-first, then replace exactly those partitions (dynamic partition overwrite).
+row whose key is being replaced.  The merged rows are written once and
+replace exactly those partitions (dynamic partition overwrite).
 A touched partition left with no rows is overwritten with an empty file.
 One writer at a time; the rewrite is not atomic across partitions.
 """
@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tripyard.operators.lookups import BROADCAST_MAX_KEYS
 from tripyard.session import scratch_path
 from tripyard.sinks.tables import materialize
 
@@ -60,6 +61,11 @@ def check_schema(spark: SparkSession, path: str, incoming: DataFrame, partition_
         raise MergeError(f"stored schema {have} differs from incoming {want}")
 
 
+def _rows_per_partition(rows: DataFrame, partition_col: str) -> dict[str, int]:
+    counts = rows.groupBy(partition_col).agg(F.count(F.lit(1)).alias("n"))
+    return {str(r[partition_col]): r["n"] for r in counts.collect()}  # one row per partition
+
+
 def upsert_by_key(spark: SparkSession, incoming: DataFrame, table_path: str, key: str,
                   partition_col: str, partition_value: Column, removed: DataFrame | None = None) -> DataFrame:
     """Replace rows whose key is in ``incoming`` and insert the rest.
@@ -89,23 +95,22 @@ def upsert_by_key(spark: SparkSession, incoming: DataFrame, table_path: str, key
     # Only the key and partition columns of the stored table are scanned, and
     # only within the keys' range: ids are handed out in increasing
     # ranges per file, so Parquet row-group statistics skip most of the table.
-    low, high = keys.agg(F.min(key), F.max(key)).first()
+    low, high, count = keys.agg(F.min(key), F.max(key), F.count(F.lit(1))).first()
+    # Sent to all tasks while they are few enough, so that the stored rows need no shuffle.
+    keys = F.broadcast(keys) if count <= BROADCAST_MAX_KEYS else keys
     stored_keys = target.select(key, partition_col).filter(F.col(key).between(low, high))
-    touched_df = (batch.select(partition_col)
-                  .union(stored_keys.join(keys, key, "left_semi").select(partition_col))
-                  .distinct())
-    touched = [str(r[0]) for r in touched_df.collect()]  # one value per partition
+    replaced = _rows_per_partition(stored_keys.join(keys, key, "left_semi"), partition_col)
+    filled = _rows_per_partition(batch, partition_col)
+    touched = sorted(replaced.keys() | filled.keys())
     if not touched:
         return target.select(*columns)
-    kept = (target.filter(F.col(partition_col).isin(*touched))
-            .join(keys, key, "left_anti"))  # reads only the touched partitions
-    merged = kept.unionByName(batch)
-    staged = materialize(spark, merged, scratch_path(spark, "merge"), [partition_col])
-    (staged.select(*columns, partition_col).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
-    filled = {str(r[0]) for r in staged.select(partition_col).distinct().collect()}
+    stored = target.filter(F.col(partition_col).isin(*touched))  # reads only the touched partitions
+    before = _rows_per_partition(stored, partition_col)
+    # A dynamic overwrite puts the new files in place after all tasks are done, so it may read the same partitions.
+    (stored.join(keys, key, "left_anti").unionByName(batch).select(*columns, partition_col)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(table_path))
     empty = spark.createDataFrame([], incoming.schema)
-    for value in touched:
-        if value not in filled:
+    for value in replaced.keys() - filled.keys():
+        if replaced[value] == before.get(value):
             empty.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{partition_col}={value}")
     return spark.read.schema(schema).parquet(table_path).select(*columns)
